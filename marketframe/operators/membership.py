@@ -136,14 +136,17 @@ def merge_intervals(intervals: DataFrame, keys: list[str], start: str = "start_d
     open end absorbs everything after it.  The window holds one key's
     intervals, sorted by start.
     """
-    e = F.coalesce(F.col(end), F.lit(OPEN_END))
-    w = Window.partitionBy(*keys).orderBy(F.col(start), e)
-    prior_max = F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    # Exact repeats collapse first, with their multiplicity, so that the sort
+    # below is total and both window passes see the same order.
+    distinct = (intervals.withColumn("_e", F.coalesce(F.col(end), F.lit(OPEN_END)))
+                .groupBy(*keys, start, "_e").agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(*keys).orderBy(F.col(start), F.col("_e"))
+    prior_max = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts_group = prior_max.isNull() | (F.col(start) > F.date_add(prior_max, 1))
-    grouped = (intervals.withColumn("_e", e).withColumn("_new", starts_group.cast("int"))
+    grouped = (distinct.withColumn("_new", starts_group.cast("int"))
                .withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     merged = grouped.groupBy(*keys, "_grp").agg(F.min(start).alias(start), F.max("_e").alias("_e"),
-                                                F.count(F.lit(1)).alias("interval_count"))
+                                                F.sum("_n").alias("interval_count"))
     return merged.select(*keys, start, F.when(F.col("_e") != F.lit(OPEN_END), F.col("_e")).alias(end),
                          "interval_count")
 

@@ -30,11 +30,12 @@ iv AS (
   FROM (SELECT *, nullif(replace(upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')), '.', '-'), '') AS t
         FROM index_intervals) i
   LEFT JOIN final f ON i.t = f.t WHERE i.t IS NOT NULL),
+ivd AS (SELECT DISTINCT index_code, ticker, start_date, e FROM iv),
 g AS (
   SELECT *, sum(CASE WHEN pm IS NULL OR start_date > pm + 1 THEN 1 ELSE 0 END)
               OVER (PARTITION BY index_code, ticker ORDER BY start_date, e ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
   FROM (SELECT *, max(e) OVER (PARTITION BY index_code, ticker ORDER BY start_date, e
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM iv)),
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM ivd)),
 memberships AS (
   SELECT index_code, ticker, min(start_date) AS start_date, nullif(max(e), DATE '9999-12-31') AS end_date
   FROM g GROUP BY index_code, ticker, grp)"""
@@ -110,14 +111,15 @@ def build_ticker_dimension(spark: SparkSession, tables_dir: str, missing_status:
 
 
 MERGE_MEMBERSHIP_INTERVALS_SQL = """
-WITH iv AS (SELECT index_code, ticker, start_date, coalesce(end_date, DATE '9999-12-31') AS e FROM index_intervals),
+WITH iv AS (SELECT index_code, ticker, start_date, coalesce(end_date, DATE '9999-12-31') AS e, count(*) AS n
+            FROM index_intervals GROUP BY ALL),
 g AS (
   SELECT *, sum(CASE WHEN pm IS NULL OR start_date > pm + 1 THEN 1 ELSE 0 END)
               OVER (PARTITION BY index_code, ticker ORDER BY start_date, e ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
   FROM (SELECT *, max(e) OVER (PARTITION BY index_code, ticker ORDER BY start_date, e
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM iv))
 SELECT index_code, ticker, min(start_date) AS start_date, nullif(max(e), DATE '9999-12-31') AS end_date,
-       count(*) AS interval_count
+       sum(n) AS interval_count
 FROM g GROUP BY index_code, ticker, grp
 """
 
