@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -42,3 +42,43 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     """The version of a table that ``write_version`` last published."""
     version = spark.read.text(f"{table_root.rstrip('/')}/_CURRENT").first()[0]
     return spark.read.parquet(f"{table_root.rstrip('/')}/v={version}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table, or an empty frame of ``schema`` when nothing was written yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def upsert_partitions(incoming: DataFrame, path: str, partition_by: list[str], key: list[str],
+                      schema, sort_within: list[str] | None = None,
+                      cluster_by: list[str] | None = None) -> None:
+    """Replace, in a partitioned Parquet table, every row whose ``key`` occurs in ``incoming``.
+
+    Only partitions that ``incoming`` touches are read and rewritten: their
+    rows minus the replaced keys, plus the incoming rows.  The partition
+    columns must be part of ``key``, so a key never spans partitions.  The
+    read of the touched partitions is pruned by a semi join on the partition
+    columns, and the write is a dynamic partition overwrite committed by the
+    job at its end.  Rows are spread over tasks by ``cluster_by`` (default
+    ``key``), so one large partition is written by many tasks rather than one.
+    """
+    spark = incoming.sparkSession
+    columns = [f.name for f in schema.fields]
+    existing = read_or_empty(spark, path, schema)
+    touched = incoming.select(*partition_by).distinct()
+    keys = incoming.select(*key).distinct()
+    kept = existing.join(touched, partition_by, "left_semi").join(keys, key, "left_anti")
+    merged = kept.select(*columns).unionByName(incoming.select(*columns))
+    merged = merged.repartition(*[F.col(c) for c in (cluster_by or key)])
+    if sort_within:
+        merged = merged.sortWithinPartitions(*sort_within)
+    write_partitions(merged, path, partition_by)

@@ -9,9 +9,9 @@ os.environ.setdefault("TZ", "UTC")
 def spark(tmp_path_factory):
     from marketframe.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=4)
-    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
+    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("local[4]", shuffle_partitions=4, extra={"spark.checkpoint.dir": checkpoints})
+    session.sparkContext.setCheckpointDir(checkpoints)
     yield session
     session.stop()
 
