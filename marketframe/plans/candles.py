@@ -177,3 +177,57 @@ FROM candle_bars
 def normalize_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical ticker, storage token and frequency per distinct raw identity of landed bars."""
     return cdl.normalize_instruments(_bars(spark, tables_dir))
+
+
+REFRESH_CANDLE_STORE_SQL = rf"""
+WITH {CONFORMED_BARS_CTE.replace("FROM candle_bars)", "FROM candle_bars)", 1)},
+good AS (
+  SELECT * FROM bar_payloads
+  WHERE json_valid(payload) AND json_extract(payload, '$.error') IS NULL
+    AND json_type(payload, CASE adapter WHEN 'schwab' THEN '$.candles' ELSE '$.bars' END) = 'ARRAY'),
+arrs AS (
+  SELECT *, CASE adapter WHEN 'schwab' THEN json_extract(payload, '$.candles[*]')
+                         ELSE json_extract(payload, '$.bars[*]') END AS arr FROM good),
+el AS (SELECT adapter, provider_name, symbol, frequency, fetched_at, unnest(arr) AS e,
+              unnest(range(len(arr))) AS pos FROM arrs),
+incoming AS (
+  SELECT provider_name,
+         regexp_replace(upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')), '^\$', '') AS ticker,
+         CASE lower(regexp_replace(frequency, '^\s+|\s+$', '', 'g'))
+           WHEN 'minute' THEN '1min' WHEN '1m' THEN '1min' WHEN '5m' THEN '5min' WHEN '10m' THEN '10min'
+           WHEN '15m' THEN '15min' WHEN '30m' THEN '30min' WHEN 'daily' THEN 'day' WHEN 'weekly' THEN 'week'
+           WHEN 'monthly' THEN 'month' ELSE lower(regexp_replace(frequency, '^\s+|\s+$', '', 'g')) END AS frequency,
+         CASE adapter WHEN 'schwab' THEN epoch_ms(CAST(e->>'$.datetime' AS BIGINT))
+              ELSE coalesce(try_strptime(e->>'$.time', '%Y%m%d %H:%M:%S'),
+                            try_strptime(e->>'$.time', '%Y-%m-%dT%H:%M:%SZ')) END AS datetime_utc,
+         CAST(e->>'$.open' AS DOUBLE) AS open, CAST(e->>'$.high' AS DOUBLE) AS high,
+         CAST(e->>'$.low' AS DOUBLE) AS low, CAST(e->>'$.close' AS DOUBLE) AS close,
+         CAST(e->>'$.volume' AS BIGINT) AS volume, 1 AS origin, fetched_at, pos AS seq
+  FROM el),
+allbars AS (
+  SELECT provider_name, ticker, frequency, datetime_utc, open, high, low, close, volume, 0 AS origin, fetched_at,
+         arrival_seq AS seq FROM conformed
+  UNION ALL SELECT * FROM incoming)
+SELECT provider_name, ticker, frequency, datetime_utc, open, high, low, close, volume
+FROM (SELECT *, row_number() OVER (PARTITION BY provider_name, ticker, frequency, datetime_utc
+                                   ORDER BY origin DESC, fetched_at DESC, seq DESC) AS rn FROM allbars)
+WHERE rn = 1
+"""
+
+
+def refresh_candle_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Landed bars loaded into a candle store, then broker bar replies merged over them.
+
+    Incoming bars beat stored ones; touched series are rewritten in time
+    order and their catalog rows refreshed.  Returns the store's bars.
+    """
+    from marketframe.operators import candle_store as cs
+    from marketframe.operators.store import publish_catalog
+    from marketframe.session import new_work_dir
+    from marketframe.sources.payloads import ingest_bar_payloads
+
+    store = store_dir or new_work_dir(spark, "candle-store")
+    publish_catalog(spark, store, cs.refresh_candle_store(spark, store, cs.landed_bars(_bars(spark, tables_dir))))
+    replies = cs.reply_bars(ingest_bar_payloads(read_table(spark, tables_dir, "bar_payloads")))
+    publish_catalog(spark, store, cs.refresh_candle_store(spark, store, replies))
+    return cs.stored_bar_rows(cs.read_candle_store(spark, store))
