@@ -23,7 +23,8 @@ from marketframe.functions.paths import snapshot_path
 from marketframe.operators.catalog import merge_catalog
 from marketframe.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, OPTION_CONTRACT_FIELDS, RUN_EVENT_SCHEMA, SNAPSHOT_KEY
 from marketframe.session import shared_dir
-from marketframe.sources.tables import path_exists, read_current, read_or_empty, upsert_partitions, write_version
+from marketframe.sources.tables import (path_exists, read_current, read_or_empty, read_touched, upsert_partitions,
+                                        write_version)
 
 KEY = SNAPSHOT_KEY
 STORE_PARTITIONS = ["provider_name", "option_root", "sample_date"]
@@ -126,21 +127,23 @@ def write_snapshots(spark: SparkSession, store_dir: str, rows: DataFrame, mode:
     if mode not in ("error", "force", "replace"):
         raise ValueError("mode must be `error`, `force` or `replace`")
     shared_dir(spark)
-    incoming = as_stored_rows(rows, fetched_at)
-    index = incoming.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_written"))
-    stored = read_snapshots(spark, store_dir)
-    stored_keys = (stored.join(incoming.select(*STORE_PARTITIONS).distinct(), STORE_PARTITIONS, "left_semi")
-                   .select(*KEY).distinct().withColumn("_stored", F.lit(True)))
-    report = (index.join(stored_keys, KEY, "left")
-              .select(*KEY, F.when(F.col("_stored"), "replaced").otherwise("added").alias("outcome"),
-                      F.col("rows_written").cast("long"))
-              .checkpoint())
-    if mode == "error":
-        taken = report.filter(F.col("outcome") == "replaced").limit(5).collect()
-        if taken:
-            names = ", ".join(f"{r.option_root} {r.expiration_date} {r.sampled_at_utc}" for r in taken)
-            raise SnapshotCollisionError(f"Snapshots already stored (use force to replace): {names}")
-    upsert_partitions(incoming, quotes_path(store_dir), STORE_PARTITIONS, KEY + ["sample_date"], STORED_SCHEMA)
+    incoming = as_stored_rows(rows, fetched_at).persist()
+    try:
+        index = incoming.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_written"))
+        stored_keys = (read_touched(spark, quotes_path(store_dir), STORED_SCHEMA, STORE_PARTITIONS, incoming)
+                       .select(*KEY).distinct().withColumn("_stored", F.lit(True)))
+        report = (index.join(stored_keys, KEY, "left")
+                  .select(*KEY, F.when(F.col("_stored"), "replaced").otherwise("added").alias("outcome"),
+                          F.col("rows_written").cast("long"))
+                  .checkpoint())
+        if mode == "error":
+            taken = report.filter(F.col("outcome") == "replaced").limit(5).collect()
+            if taken:
+                names = ", ".join(f"{r.option_root} {r.expiration_date} {r.sampled_at_utc}" for r in taken)
+                raise SnapshotCollisionError(f"Snapshots already stored (use force to replace): {names}")
+        upsert_partitions(incoming, quotes_path(store_dir), STORE_PARTITIONS, KEY + ["sample_date"], STORED_SCHEMA)
+    finally:
+        incoming.unpersist()
     publish_catalog(spark, store_dir, snapshot_catalog_rows(report.withColumnRenamed("rows_written", "row_count")))
     return report
 

@@ -26,7 +26,7 @@ from marketframe.operators import options as opt
 from marketframe.operators.candles import WEEKDAY_SESSION, session_filter
 from marketframe.operators.store import (KEY, STORE_PARTITIONS, STORED_SCHEMA, as_stored_rows, quotes_path,
                                          read_snapshots)
-from marketframe.sources.tables import read_or_empty, upsert_partitions, write_partitions
+from marketframe.sources.tables import read_or_empty, read_touched, upsert_partitions, write_partitions
 
 
 def _start(stream: DataFrame, each_batch, checkpoint_dir: str, trigger: dict | None,
@@ -83,7 +83,7 @@ def store_newest_writes(spark: SparkSession, store_dir: str, rows: DataFrame) ->
     incoming = as_stored_rows(rows)
     newest_in = incoming.groupBy(*KEY, "sample_date").agg(F.max("fetched_at").alias("fetched_at"))
     days = newest_in.select(*STORE_PARTITIONS).distinct()
-    stored = (read_snapshots(spark, store_dir).join(days, STORE_PARTITIONS, "left_semi")
+    stored = (read_touched(spark, quotes_path(store_dir), STORED_SCHEMA, STORE_PARTITIONS, days)
               .groupBy(*KEY).agg(F.max("fetched_at").alias("_stored_at")))
     winners = (newest_in.join(stored, KEY, "left")
                .filter(F.col("_stored_at").isNull() | (F.col("fetched_at") >= F.col("_stored_at")))
@@ -101,9 +101,9 @@ def resample_days(spark: SparkSession, store_dir: str, days: list, frequency="5m
     if not days:
         return
     touched = spark.createDataFrame(days, "provider_name string, option_root string, sample_date date")
-    rows = read_snapshots(spark, store_dir).join(F.broadcast(touched), STORE_PARTITIONS, "left_semi")
+    rows = read_touched(spark, quotes_path(store_dir), STORED_SCHEMA, STORE_PARTITIONS, touched)
     sampled = opt.downsample_option_chains(rows, frequency, selector)
-    write_partitions(sampled.select(*STORED_SCHEMA.fieldNames()).repartition(*STORE_PARTITIONS, "sampled_at_utc"),
+    write_partitions(sampled.select(*STORED_SCHEMA.fieldNames()).hint("rebalance", *STORE_PARTITIONS),
                      sampled_path(store_dir), STORE_PARTITIONS)
 
 
