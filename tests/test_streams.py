@@ -32,6 +32,7 @@ def test_candle_stream_late_correction_and_restart(spark, tmp_path):
     store, landing, ckpt = str(tmp_path / "store"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
     t = int(dt.datetime(2026, 3, 2, 15, tzinfo=dt.timezone.utc).timestamp() * 1000)
     f1, f2 = dt.datetime(2026, 3, 2, 16), dt.datetime(2026, 3, 9, 16)
+    # made-up broker replies for the test, an error reply among them
     replies = [
         (1, "schwab", "schwab", "$spx", "1m", f1, json.dumps({"candles": [_bar(t, 1.0), _bar(t + 60000, 2.0)]})),
         (2, "schwab", "schwab", "SPX", "minute", f1, json.dumps({"error": "rate limited"})),
