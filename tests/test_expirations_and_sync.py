@@ -25,6 +25,17 @@ def test_dte_match_exact_root_case_sensitive_and_unmatched_dropped(spark):
                    (2, "$spx", None, 0, BASE), (2, "$spx", None, 1, BASE + dt.timedelta(days=1))]
 
 
+def test_dte_explicit_expiration_and_fallback_without_listing(spark):
+    entries = spark.createDataFrame(
+        [(1, "$SPX", "SPXW", [0, 7], None), (2, "RVQ", None, [3], None), (3, "$SPX", "SPX", [30], dt.date(2026, 3, 20))],
+        "ordinal int, symbol string, option_root string, dte_buckets array<int>, expiration_date date")
+    listed = spark.createDataFrame([("SPX", BASE, ["SPXW"])], "underlying string, expiration_date date, roots array<string>")
+    plain = sorted(tuple(r) for r in match_dte_expirations(entries, listed, BASE).collect())
+    assert plain == [(1, "$SPX", "SPXW", 0, BASE), (3, "$SPX", "SPX", 18, dt.date(2026, 3, 20))]
+    with_fallback = sorted(tuple(r) for r in match_dte_expirations(entries, listed, BASE, True).collect())
+    assert with_fallback == sorted(plain + [(2, "RVQ", None, 3, BASE + dt.timedelta(days=3))])
+
+
 def _csv(path, n_rows):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w") as fh:
