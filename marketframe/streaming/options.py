@@ -24,8 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketframe.operators import collection as col
 from marketframe.operators import options as opt
 from marketframe.operators.candles import WEEKDAY_SESSION, session_filter
-from marketframe.operators.store import (KEY, STORE_PARTITIONS, STORED_SCHEMA, as_stored_rows, quotes_path,
-                                         read_snapshots)
+from marketframe.operators.store import KEY, STORE_PARTITIONS, STORED_SCHEMA, as_stored_rows, quotes_path
 from marketframe.sources.tables import read_or_empty, read_touched, upsert_partitions, write_partitions
 
 
