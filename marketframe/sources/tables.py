@@ -165,17 +165,21 @@ def upsert_partitions(incoming: DataFrame, path: str, partition_by: list[str], k
         stored_keys = read_touched(spark, path, schema, partition_by, incoming).select(*key).distinct()
         in_keys = incoming.select(*key).distinct()
         replaced_parts = in_keys.join(stored_keys, key, "left_semi").select(*partition_by).distinct()
-        # the partitions to rewrite, fixed before anything is written (one row per partition)
-        replaced = spark.createDataFrame(replaced_parts.collect(), replaced_parts.schema)
+        # The partitions to rewrite, fixed before anything is written: a short
+        # list is kept as literal rows and broadcast; a long one is checkpointed.
+        values = replaced_parts.limit(MAX_PRUNED_PARTITIONS + 1).collect()
+        small = len(values) <= MAX_PRUNED_PARTITIONS
+        replaced = spark.createDataFrame(values, replaced_parts.schema) if small else replaced_parts.checkpoint()
         appended = incoming
-        if not replaced.isEmpty():
+        if values:
+            side = F.broadcast(replaced) if small else replaced
             kept = read_touched(spark, path, schema, partition_by, replaced).join(in_keys, key, "left_anti")
-            fresh = incoming.join(F.broadcast(replaced), partition_by, "left_semi")
+            fresh = incoming.join(side, partition_by, "left_semi")
             merged = kept.unionByName(fresh).hint("rebalance", *partition_by)
             if sort_within:
                 merged = merged.sortWithinPartitions(*sort_within)
             write_partitions(merged, path, partition_by)
-            appended = incoming.join(F.broadcast(replaced), partition_by, "left_anti")
+            appended = incoming.join(side, partition_by, "left_anti")
         out = appended.hint("rebalance", *partition_by)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)

@@ -75,7 +75,7 @@ def read_sampled(spark: SparkSession, store_dir: str) -> DataFrame:
 def store_newest_writes(spark: SparkSession, store_dir: str, rows: DataFrame) -> DataFrame:
     """Store, per snapshot key, the incoming write when it is at least as new as the stored one.
 
-    Returns the ``provider_name, option_root, sample_date`` days touched.
+    Returns the ``provider_name, option_root, sample_date`` days touched, checkpointed.
     A write must arrive whole in one batch (one landed file holds whole
     writes); a write seen again replaces itself, so replays are harmless.
     """
@@ -89,17 +89,18 @@ def store_newest_writes(spark: SparkSession, store_dir: str, rows: DataFrame) ->
                .select(*KEY, "fetched_at"))
     fresh = incoming.join(winners, KEY + ["fetched_at"], "left_semi").persist()
     try:
+        touched = fresh.select(*STORE_PARTITIONS).distinct().checkpoint()
         upsert_partitions(fresh, quotes_path(store_dir), STORE_PARTITIONS, KEY + ["sample_date"], STORED_SCHEMA)
-        return fresh.select(*STORE_PARTITIONS).distinct().collect()
+        return touched
     finally:
         fresh.unpersist()
 
 
-def resample_days(spark: SparkSession, store_dir: str, days: list, frequency="5min", selector: str = "last") -> None:
-    """Rewrite the sampled table's rows for the given days from the store."""
-    if not days:
+def resample_days(spark: SparkSession, store_dir: str, touched: DataFrame, frequency="5min",
+                  selector: str = "last") -> None:
+    """Rewrite the sampled table's rows for the touched days (``provider_name, option_root, sample_date``)."""
+    if touched.isEmpty():
         return
-    touched = spark.createDataFrame(days, "provider_name string, option_root string, sample_date date")
     rows = read_touched(spark, quotes_path(store_dir), STORED_SCHEMA, STORE_PARTITIONS, touched)
     sampled = opt.downsample_option_chains(rows, frequency, selector)
     write_partitions(sampled.select(*STORED_SCHEMA.fieldNames()).hint("rebalance", *STORE_PARTITIONS),
@@ -118,7 +119,6 @@ def start_sampled_chains(quotes: DataFrame, store_dir: str, checkpoint_dir: str,
     opt.bucket_width(frequency)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        days = store_newest_writes(spark, store_dir, batch)
-        resample_days(spark, store_dir, [tuple(d) for d in days], frequency, selector)
+        resample_days(spark, store_dir, store_newest_writes(spark, store_dir, batch), frequency, selector)
 
     return _start(quotes, each_batch, checkpoint_dir, trigger, name)
