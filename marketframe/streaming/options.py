@@ -25,7 +25,8 @@ from marketframe.operators import collection as col
 from marketframe.operators import options as opt
 from marketframe.operators.candles import WEEKDAY_SESSION, session_filter
 from marketframe.operators.store import KEY, STORE_PARTITIONS, STORED_SCHEMA, as_stored_rows, quotes_path
-from marketframe.sources.tables import read_or_empty, read_touched, upsert_partitions, write_partitions
+from marketframe.sources.tables import (MAX_PRUNED_PARTITIONS, read_or_empty, read_touched, upsert_partitions,
+                                        write_partitions)
 
 
 def _start(stream: DataFrame, each_batch, checkpoint_dir: str, trigger: dict | None,
@@ -75,7 +76,7 @@ def read_sampled(spark: SparkSession, store_dir: str) -> DataFrame:
 def store_newest_writes(spark: SparkSession, store_dir: str, rows: DataFrame) -> DataFrame:
     """Store, per snapshot key, the incoming write when it is at least as new as the stored one.
 
-    Returns the ``provider_name, option_root, sample_date`` days touched, checkpointed.
+    Returns the ``provider_name, option_root, sample_date`` days touched, fixed before the write.
     A write must arrive whole in one batch (one landed file holds whole
     writes); a write seen again replaces itself, so replays are harmless.
     """
@@ -89,7 +90,10 @@ def store_newest_writes(spark: SparkSession, store_dir: str, rows: DataFrame) ->
                .select(*KEY, "fetched_at"))
     fresh = incoming.join(winners, KEY + ["fetched_at"], "left_semi").persist()
     try:
-        touched = fresh.select(*STORE_PARTITIONS).distinct().checkpoint()
+        days = fresh.select(*STORE_PARTITIONS).distinct()
+        values = days.limit(MAX_PRUNED_PARTITIONS + 1).collect()
+        touched = (spark.createDataFrame(values, days.schema) if len(values) <= MAX_PRUNED_PARTITIONS
+                   else days.checkpoint())
         upsert_partitions(fresh, quotes_path(store_dir), STORE_PARTITIONS, KEY + ["sample_date"], STORED_SCHEMA)
         return touched
     finally:
