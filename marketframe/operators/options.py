@@ -132,18 +132,38 @@ def resolve_option_roots(tokens: DataFrame, universe: DataFrame, token_col: str
                     F.coalesce("entry_root", t).alias("root_symbol")))
 
 
+def quotes_with_compacted(quotes: DataFrame, compacted: DataFrame) -> DataFrame:
+    """Snapshot rows from raw storage and from compacted days, one source per snapshot key.
+
+    ``compacted`` has the compacted-day layout (contract columns plus
+    ``sampled_at``, partitioned by provider, root and ``sample_date``).  A
+    key stored raw is read raw; a key found only in a compacted day (its raw
+    files retired) is read from there, as one write with no fetch time.
+    Filters on key columns above this reach both scans.
+    """
+    comp = compacted.withColumnRenamed("sampled_at", "sampled_at_utc").drop("sample_date")
+    comp = comp.join(quotes.select(*KEY).distinct(), KEY, "left_anti")
+    comp = comp.withColumn("fetched_at", F.timestamp_seconds(F.lit(0)))
+    return quotes.unionByName(comp.select(*[c for c in quotes.columns if c in comp.columns]),
+                              allowMissingColumns=True)
+
+
 def load_option_chains(quotes: DataFrame, universe: DataFrame, provider: str, ticker: str,
                        start_date, end_date, option_root: str | None = None, expiration_date=None,
                        frequency=None, selector: str = "last", timezone: str = "UTC",
                        include_metadata: bool = False, order: str | None = None,
-                       local_bounds: bool = False) -> DataFrame:
+                       local_bounds: bool = False, compacted: DataFrame | None = None) -> DataFrame:
     """Stored snapshot rows for an underlying and its roots over a range of days.
 
     Day bounds are UTC unless ``local_bounds`` reads them in ``timezone``;
     ``timezone`` always sets ``sampled_at_tz``.  ``frequency`` keeps one whole
     snapshot per bucket.  ``order='sample_time_asc'`` sorts the result.
-    All filters are on key columns, so they reach the Parquet scan.
+    With ``compacted``, days whose raw snapshots were retired are read from
+    their compacted copy (``quotes_with_compacted``).  All filters are on
+    key columns, so they reach the Parquet scans.
     """
+    if compacted is not None:
+        quotes = quotes_with_compacted(quotes, compacted)
     tokens = requested_tokens(universe, ticker, option_root)
     lo, hi = local_day_bounds(start_date, end_date, timezone if local_bounds else "UTC")
     cond = ((F.col("provider_name") == provider) & F.col("option_root").isin(tokens)

@@ -127,3 +127,21 @@ def test_index_import_duplicate_key_writes_nothing(spark, tmp_path):
     with pytest.raises(DuplicateKeyError):
         import_index_data(spark, store, bad)
     assert [tuple(r) for r in read_index_table(spark, store, "memberships").collect()] == [("AAA", "X", d(2020, 1, 1), None)]
+
+
+def test_chains_load_from_compacted_days_when_raw_is_gone(spark):
+    from marketframe.operators.options import load_option_chains
+
+    universe = spark.createDataFrame([(1, "schwab", "$SPX", "SPXW", ["day"], [0])],
+                                     "ordinal int, provider_name string, symbol string, option_root string, "
+                                     "frequencies array<string>, dte_buckets array<int>")
+    raw = _quotes(spark, [_snap(T0, T0, "A", 1.0)])
+    compacted = spark.createDataFrame(
+        [("schwab", "SPXW", dt.date(2026, 3, 2), T0, dt.date(2026, 3, 20), "CALL", "A", 5000.0, 9.0),
+         ("schwab", "SPXW", dt.date(2026, 3, 2), T1, dt.date(2026, 3, 20), "CALL", "B", 5000.0, 2.0),
+         ("schwab", "SPXW", dt.date(2026, 3, 2), T1, dt.date(2026, 3, 20), "CALL", "B", 5000.0, 2.0)],
+        "provider_name string, option_root string, sample_date date, sampled_at timestamp, expiration_date date, "
+        "contract_type string, symbol string, strike double, mark double")
+    rows = load_option_chains(raw, universe, "schwab", "$SPX", "2026-03-02", "2026-03-02", compacted=compacted)
+    assert sorted((r["sampled_at_utc"], r["symbol"], r["mark"]) for r in rows.collect()) == [
+        (T0, "A", 1.0), (T1, "B", 2.0), (T1, "B", 2.0)]
