@@ -131,6 +131,7 @@ def merge_membership_intervals(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def canonical_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Membership intervals with tickers renamed to their final symbols and merged per index and ticker."""
     status = _status(spark, tables_dir)
     resolved = mem.resolve_edges(mem.rename_edges(mem.latest_status(status)))
     return mem.build_memberships(read_table(spark, tables_dir, "index_intervals"), resolved)
