@@ -94,6 +94,8 @@ def test_validate_compaction_counts_multiset_differences(spark):
     assert (out[d2]["mismatches"], out[d2]["safe_to_delete"]) == (2, False)
     same = {r["sample_date"]: r["safe_to_delete"] for r in cmp.validate_compaction(raw, raw).collect()}
     assert same == {d1: True, d2: True}
+    hashed = sorted(tuple(r) for r in cmp.validate_compaction(raw, comp, method="fingerprint").collect())
+    assert hashed == sorted(tuple(r) for r in cmp.validate_compaction(raw, comp).collect())
 
 
 def _members(spark, rows):
