@@ -147,3 +147,24 @@ def test_chains_load_from_compacted_days_when_raw_is_gone(spark):
     rows = load_option_chains(raw, universe, "schwab", "$SPX", "2026-03-02", "2026-03-02", compacted=compacted)
     assert sorted((r["sampled_at_utc"], r["symbol"], r["mark"]) for r in rows.collect()) == [
         (T0, "A", 1.0), (T1, "B", 2.0), (T1, "B", 2.0)]
+
+
+def test_catalog_log_overlays_changes_and_compacts(spark, tmp_path):
+    from marketframe.operators.store import compact_catalog, publish_catalog
+
+    store = str(tmp_path / "store")
+    at = dt.datetime(2026, 4, 1)
+    publish_catalog(spark, store, _catalog(spark, [("a", None, 1, 10, at), ("b", None, 2, 20, at)]))
+    publish_catalog(spark, store, _catalog(spark, [("b", "s3://x/b", None, 21, at), ("c", None, 3, 30, at)]),
+                    deletes=spark.createDataFrame([("a",), ("c",)], "path string"))
+    expected = {"b": (None, 21, "s3://x/b")}
+    got = {r["path"]: (r["row_count"], r["file_size"], r["remote_uri"]) for r in read_catalog(spark, store).collect()}
+    assert got == expected
+    compact_catalog(spark, store)
+    compact_catalog(spark, store)
+    got = {r["path"]: (r["row_count"], r["file_size"], r["remote_uri"]) for r in read_catalog(spark, store).collect()}
+    assert got == expected
+    # a change after compaction overlays the new base; a small threshold folds it at once
+    publish_catalog(spark, store, _catalog(spark, [("a", None, 5, 50, at)]), compact_after=0)
+    got = {r["path"]: (r["row_count"], r["file_size"], r["remote_uri"]) for r in read_catalog(spark, store).collect()}
+    assert got == {**expected, "a": (5, 50, None)}
