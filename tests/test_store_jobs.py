@@ -168,3 +168,16 @@ def test_catalog_log_overlays_changes_and_compacts(spark, tmp_path):
     publish_catalog(spark, store, _catalog(spark, [("a", None, 5, 50, at)]), compact_after=0)
     got = {r["path"]: (r["row_count"], r["file_size"], r["remote_uri"]) for r in read_catalog(spark, store).collect()}
     assert got == {**expected, "a": (5, 50, None)}
+
+
+def test_catalog_delete_of_a_base_row(spark, tmp_path):
+    from marketframe.operators.store import compact_catalog, publish_catalog
+
+    store = str(tmp_path / "store")
+    at = dt.datetime(2026, 4, 1)
+    publish_catalog(spark, store, _catalog(spark, [("a", None, 1, 10, at), ("b", None, 2, 20, at)]))
+    compact_catalog(spark, store)
+    publish_catalog(spark, store, _catalog(spark, []), deletes=spark.createDataFrame([("b",)], "path string"))
+    assert sorted(r["path"] for r in read_catalog(spark, store).collect()) == ["a"]
+    compact_catalog(spark, store)
+    assert sorted(r["path"] for r in read_catalog(spark, store).collect()) == ["a"]
