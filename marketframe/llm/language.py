@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.frames import append_columns, read_table
@@ -97,10 +97,11 @@ def fit_idf(texts: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def fit_centroids(labelled: DataFrame, idf: np.ndarray, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages and centroids, a language for each centroid, from at most ``EXAMPLES_PER_LANGUAGE`` texts of each."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    """Languages and centroids, a language for each centroid, from about ``EXAMPLES_PER_LANGUAGE`` texts of each."""
     ids = labelled.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang")).where("id is not null and lang is not null")
-    chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXAMPLES_PER_LANGUAGE).select("id", "lang").distinct()
+    share = ids.groupBy("lang").agg((EXAMPLES_PER_LANGUAGE / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = ids.join(F.broadcast(share), "lang").where(place < F.col("share")).select("id", "lang").distinct()
     examples = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.length("text") > 0).join(chosen, "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
