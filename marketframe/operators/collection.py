@@ -63,9 +63,11 @@ def import_vendor_options(spark: SparkSession, store_dir: str, aggs: DataFrame,
     with their source file; an already stored snapshot key fails the import
     before anything is published unless ``force``.  Returns the write report.
     """
-    rejects = vnd.vendor_import_rejects(aggs)
-    rejects.write.mode("overwrite").parquet(f"{store_dir.rstrip('/')}/import_rejects")
     rows = vnd.vendor_snapshot_rows(aggs, option_root, provider).drop("source_file")
     when = fetched_at if fetched_at is not None else F.current_timestamp()
     rows = rows.withColumn("fetched_at", when if not isinstance(when, str) else F.lit(when).cast("timestamp"))
-    return write_snapshots(spark, store_dir, rows, mode="force" if force else "error")
+    report = write_snapshots(spark, store_dir, rows, mode="force" if force else "error")
+    # only an accepted import replaces rejects, and only those of its own source files
+    (vnd.vendor_import_rejects(aggs).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(f"{store_dir.rstrip('/')}/import_rejects"))
+    return report

@@ -65,9 +65,11 @@ def relayout_option_snapshots(spark: SparkSession, data_root: str, store_dir: st
             .select(*PLAN_COLUMNS, "absolute_path").checkpoint())
     moves = plan.filter(F.col("action") == "move")
     rows = read_option_snapshots(spark, f"{data_root.rstrip('/')}/options",
-                                 only=moves.select(F.col("absolute_path").alias("path")))
+                                 only=moves.select(F.col("absolute_path").alias("path"))).checkpoint()
     if not moves.isEmpty():
         write_snapshots(spark, store_dir, rows, mode="error", fetched_at=F.current_timestamp())
-        index = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("row_count"))
+        # a file without rows keeps a catalog row, with a count of zero
+        index = moves.select(*KEY).join(counts, KEY, "left").fillna(0, ["row_count"])
         publish_catalog(spark, store_dir, snapshot_catalog_rows(index), deletes=moves.select("path"))
     return plan.drop("absolute_path")

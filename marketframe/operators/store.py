@@ -90,8 +90,6 @@ CATALOG_LOG_SCHEMA = T.StructType(CATALOG_SCHEMA.fields + [
     T.StructField("deleted", T.BooleanType()), T.StructField("published_at", T.TimestampType()),
     T.StructField("log_date", T.DateType())])
 VERSION_FORMAT = "yyyy-MM-dd'T'HH-mm-ss.SSSSSS"
-# Pending logged changes beyond which a publish folds the log into a new base version.
-COMPACT_AFTER_CHANGES = 1_000_000
 
 
 def catalog_log_path(store_dir: str) -> str:
@@ -133,15 +131,17 @@ def read_catalog(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def publish_catalog(spark: SparkSession, store_dir: str, upserts: DataFrame,
-                    deletes: DataFrame | None = None, compact_after: int = COMPACT_AFTER_CHANGES) -> None:
+                    deletes: DataFrame | None = None) -> None:
     """Record catalog changes: upserted rows replace their path whole; deleted paths are removed.
 
     The changes are appended to the catalog log with one publish time, so
     the cost follows the change, not the catalog.  A path both upserted and
-    deleted in one call is deleted.  Once more than ``compact_after``
-    changes are pending, the log is folded into a new base version.
+    deleted in one call is deleted; of several upserts of one path the one
+    updated last counts.  ``compact_catalog`` folds the log when called.
     """
-    rows = upserts.select(*CATALOG_COLUMNS).dropDuplicates(["path"]).withColumn("deleted", F.lit(False))
+    others = ["updated_at", *[c for c in CATALOG_COLUMNS if c not in ("path", "updated_at")]]
+    latest = upserts.groupBy("path").agg(F.max(F.struct(*others)).alias("last"))
+    rows = latest.select("path", "last.*").select(*CATALOG_COLUMNS).withColumn("deleted", F.lit(False))
     if deletes is not None:
         gone = deletes.select("path").distinct()
         tombstones = gone.select("path", *[F.lit(None).cast(f.dataType).alias(f.name)
@@ -151,9 +151,6 @@ def publish_catalog(spark: SparkSession, store_dir: str, upserts: DataFrame,
     stamped = (rows.withColumn("published_at", F.current_timestamp())
                .withColumn("log_date", F.to_date("published_at")))
     stamped.write.mode("append").partitionBy("log_date").parquet(catalog_log_path(store_dir))
-    _, version = _catalog_base(spark, store_dir)
-    if _pending_changes(spark, store_dir, version).limit(compact_after + 1).count() > compact_after:
-        compact_catalog(spark, store_dir)
 
 
 def compact_catalog(spark: SparkSession, store_dir: str) -> None:

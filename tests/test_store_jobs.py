@@ -164,8 +164,9 @@ def test_catalog_log_overlays_changes_and_compacts(spark, tmp_path):
     compact_catalog(spark, store)
     got = {r["path"]: (r["row_count"], r["file_size"], r["remote_uri"]) for r in read_catalog(spark, store).collect()}
     assert got == expected
-    # a change after compaction overlays the new base; a small threshold folds it at once
-    publish_catalog(spark, store, _catalog(spark, [("a", None, 5, 50, at)]), compact_after=0)
+    # a change after compaction overlays the new base until it is folded in
+    publish_catalog(spark, store, _catalog(spark, [("a", None, 5, 50, at)]))
+    compact_catalog(spark, store)
     got = {r["path"]: (r["row_count"], r["file_size"], r["remote_uri"]) for r in read_catalog(spark, store).collect()}
     assert got == {**expected, "a": (5, 50, None)}
 
