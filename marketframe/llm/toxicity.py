@@ -29,8 +29,8 @@ from marketframe.session import new_work_dir
 TOXIC_EXAMPLES = 4000
 CLEAN_EXAMPLES = 4000
 MAX_FEATURES = 4096
-# Log-likelihood ratio from which a feature is held to go with toxic texts: one in a hundred million by chance.
-MIN_EVIDENCE = 33.0
+# Log-likelihood ratio from which a feature is held to go with toxic texts: less than one in a hundred million by chance.
+MIN_EVIDENCE = 40.0
 NEIGHBOURS = 15
 BASE_SCORE = 0.05
 BASE_WEIGHT = 0.5
@@ -38,6 +38,7 @@ THRESHOLD = 0.7
 _VALUES = lower_case_values()
 _STEMS = (4, 5, 6)
 _EXAMPLES_PER_BLOCK = 64
+_FIRST_BLOCKS = 4
 
 
 def _features(block) -> tuple[np.ndarray, np.ndarray]:
@@ -101,22 +102,24 @@ class ExampleIndex:
         np.maximum.at(self.largest, (feature[order], self.owner // _EXAMPLES_PER_BLOCK), self.weight)
 
     def nearest(self, features: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine and their cosines; of equal ones those that come first."""
+        """The ``k`` largest cosines and their examples; a block that could only equal the last of them is not opened."""
         limits = weights @ self.largest[features]
-        postings = [(self.owner[self.bounds[f]: self.bounds[f + 1]], self.weight[self.bounds[f]: self.bounds[f + 1]]) for f in features]
+        spans = [slice(self.bounds[f], self.bounds[f + 1]) for f in features]
+        owner = np.concatenate([self.owner[s] for s in spans])
+        part = np.concatenate([self.weight[s] * w for s, w in zip(spans, weights)])
+        order = np.argsort(-limits, kind="stable")
         best, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-limits, kind="stable"):
-            if limits[block] <= 0 or len(scores) == k and limits[block] < scores[-1]:
-                break
-            first = block * _EXAMPLES_PER_BLOCK
-            total = np.zeros(_EXAMPLES_PER_BLOCK)
-            for (owner, weight), w in zip(postings, weights):
-                s, e = np.searchsorted(owner, (first, first + _EXAMPLES_PER_BLOCK))
-                total[owner[s:e] - first] += w * weight[s:e]
-            hit = np.flatnonzero(total > 0)
-            best, scores = np.r_[best, hit + first], np.r_[scores, total[hit]]
-            order = np.lexsort((best, -np.round(scores, 6)))[:k]
-            best, scores = best[order], scores[order]
+        # The most promising blocks set the bar; then all blocks are opened that can pass it.
+        for blocks in (order[:_FIRST_BLOCKS], order[_FIRST_BLOCKS:]):
+            bar = scores[-1] + 1e-6 if len(scores) == k else 0.0
+            chosen = np.zeros(self.n_blocks, dtype=bool)
+            chosen[blocks[limits[blocks] > bar]] = True
+            inside = chosen[owner // _EXAMPLES_PER_BLOCK]
+            total = np.bincount(owner[inside], part[inside], len(self.ids))
+            hit = np.flatnonzero(total)
+            best, scores = np.r_[best, hit], np.r_[scores, total[hit]]
+            nearest = np.lexsort((best, -np.round(scores, 6)))[:k]
+            best, scores = best[nearest], scores[nearest]
         return best, scores
 
 
@@ -174,7 +177,9 @@ def score_toxicity(texts: DataFrame, labelled: DataFrame, doc_id: str = "doc_id"
     frequency = {r["feature"]: r["count"] for r in vectors.select(F.explode("features").alias("feature")).groupBy("feature").count().collect()}
     total = vectors.count()
     idf = np.array([np.log((total + 1) / (frequency.get(i, 0) + 0.5)) for i in range(len(names))])
-    rows = vectors.join(F.broadcast(sample), "id").where(F.size("features") > 0).dropDuplicates(["id"]).orderBy("id").collect()
+    rows = vectors.join(F.broadcast(sample), "id").where(F.size("features") > 0).dropDuplicates(["id"]).collect()
+    # Examples with the same rare features stand together, so that few blocks can reach a text's nearest ones.
+    rows.sort(key=lambda r: (sorted(r["features"], key=lambda f: -idf[f]), r["id"]))
     examples = ExampleIndex([r["id"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.int64),
                             [(np.array(r["features"]), _unit(np.array(r["counts"]), idf[r["features"]])) for r in rows], len(names))
     shared = spark.sparkContext.broadcast((examples, idf))
