@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketframe.functions.paths import snapshot_path
-from marketframe.operators.store import record_run_events, write_snapshots
+from marketframe.functions.symbols import blank_to_null, canonical_ticker, storage_token
+from marketframe.operators.store import (publish_catalog, read_catalog, record_run_events, snapshot_catalog_rows,
+                                         write_snapshots)
 from marketframe.sources import payloads as pl
 from marketframe.sources import vendor as vnd
 
@@ -43,6 +45,52 @@ def chain_run_events(payloads: DataFrame) -> DataFrame:
     return start.unionByName(finish).drop("_failed", "_error", "_output")
 
 
+def reply_snapshots(payloads: DataFrame, universe: DataFrame | None = None) -> DataFrame:
+    """The snapshot every successful chain reply gives, empty ones included: one row per ``path``.
+
+    A reply serves each ``universe`` entry of its provider and symbol, for the
+    entry's option root; without such an entry (or a universe), its own root.
+    Contracts of other roots aren't counted; without a root all are.  Of
+    several snapshots with one path the one fetched last counts, then the
+    greater ``payload_id`` and ``ordinal``.
+    """
+    replies = pl.distinct_payloads(payloads).withColumn("_v", pl.parsed()).filter(~pl.chain_reply_failed(F.col("_v")))
+    replies = replies.select("payload_id", "provider_name", "symbol", "option_root", "expiration_date", "fetched_at",
+                             pl.contract_roots(F.col("_v")).alias("roots"),
+                             canonical_ticker("symbol").alias("canonical"))
+    if universe is None:
+        served = replies.withColumn("ordinal", F.lit(None).cast("int")).withColumn("root", F.col("option_root"))
+    else:
+        entries = universe.select("provider_name", canonical_ticker("symbol").alias("canonical"), "ordinal",
+                                  F.col("option_root").alias("entry_root"))
+        served = (replies.join(entries, ["provider_name", "canonical"], "left")
+                  .withColumn("root", F.when(F.col("ordinal").isNotNull(), F.col("entry_root"))
+                              .otherwise(F.col("option_root"))))
+    root = blank_to_null("root")
+    contracts = F.when(root.isNull(), F.size("roots")).otherwise(
+        F.size(F.filter("roots", lambda r: r == F.upper("root"))))
+    observed = F.date_trunc("second", "fetched_at")
+    rows = served.select(F.struct("fetched_at", "payload_id", "ordinal").alias("turn"), "provider_name",
+                         storage_token(F.coalesce(root, F.col("symbol"))).alias("ticker"), "expiration_date",
+                         observed.alias("observed_at"), contracts.cast("long").alias("row_count"))
+    rows = rows.withColumn("path", snapshot_path("provider_name", "ticker", "expiration_date", "observed_at"))
+    kept = ["provider_name", "ticker", "expiration_date", "observed_at", "row_count"]
+    return rows.groupBy("path").agg(F.max_by(F.struct(*kept), "turn").alias("w")).select("path", "w.*")
+
+
+def catalog_empty_snapshots(spark: SparkSession, store_dir: str, payloads: DataFrame) -> None:
+    """Give every successful reply without contracts a catalog row of 0 rows, unless its path is known.
+
+    The run log names an output path for each successful reply; this keeps
+    those paths in the catalog when there was nothing to store.
+    """
+    empty = reply_snapshots(payloads).filter(F.col("row_count") == 0)
+    unknown = empty.join(read_catalog(spark, store_dir).select("path"), "path", "left_anti")
+    publish_catalog(spark, store_dir, snapshot_catalog_rows(
+        unknown.select("provider_name", F.col("ticker").alias("option_root"), "expiration_date",
+                       F.col("observed_at").alias("sampled_at_utc"), "row_count")))
+
+
 def collect_option_chains(spark: SparkSession, store_dir: str, payloads: DataFrame) -> DataFrame:
     """Store the contracts of landed chain replies, replacing snapshots with the same key.
 
@@ -51,6 +99,7 @@ def collect_option_chains(spark: SparkSession, store_dir: str, payloads: DataFra
     """
     rows = pl.chain_snapshot_rows(pl.ingest_chain_payloads(payloads))
     report = write_snapshots(spark, store_dir, rows, mode="replace")
+    catalog_empty_snapshots(spark, store_dir, payloads)
     record_run_events(spark, store_dir, chain_run_events(payloads))
     return report
 

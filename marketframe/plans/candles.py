@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketframe.operators import candle_gaps
 from marketframe.operators import candles as cdl
 from marketframe.schemas import CANDLE_VALUE_COLUMNS, SERIES_KEY
 from marketframe.session import use_job_settings
@@ -231,3 +232,27 @@ def refresh_candle_store(spark: SparkSession, tables_dir: str, store_dir: str |
     replies = cs.reply_bars(ingest_bar_payloads(read_table(spark, tables_dir, "bar_payloads")))
     publish_catalog(spark, store, cs.refresh_candle_store(spark, store, replies))
     return cs.stored_bar_rows(cs.read_candle_store(spark, store))
+
+
+MISSING_CANDLE_RANGES_SQL = f"""
+WITH {CONFORMED_BARS_CTE},
+steps AS (SELECT * FROM (VALUES ('1min', 1), ('5min', 5), ('10min', 10), ('15min', 15), ('30min', 30)) t(frequency, mins)),
+found AS (SELECT DISTINCT provider_name, ticker, frequency, datetime_utc, mins FROM conformed JOIN steps USING (frequency)),
+series AS (SELECT provider_name, ticker, frequency, mins, min(datetime_utc) AS lo, max(datetime_utc) AS hi FROM found GROUP BY ALL),
+days AS (SELECT *, unnest(generate_series(CAST(lo AS DATE) - INTERVAL 1 DAY, CAST(hi AS DATE) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d
+         FROM series),
+expected AS (SELECT * EXCLUDE (d), timezone('America/Chicago', CAST(d AS TIMESTAMP) + INTERVAL 510 MINUTE
+                                            + to_minutes(CAST(unnest(range(0, 390, mins)) AS INTEGER))) AS datetime_utc
+             FROM days WHERE isodow(d) <= 5),
+marked AS (SELECT e.*, f.datetime_utc IS NOT NULL AS present,
+                  count(f.datetime_utc) OVER (PARTITION BY e.provider_name, e.ticker, e.frequency ORDER BY e.datetime_utc) AS run
+           FROM expected e LEFT JOIN found f USING (provider_name, ticker, frequency, datetime_utc)
+           WHERE e.datetime_utc BETWEEN e.lo AND e.hi)
+SELECT provider_name, ticker, frequency, min(datetime_utc) AS first_missing, max(datetime_utc) AS last_missing, count(*) AS missing_bars
+FROM marked WHERE NOT present GROUP BY provider_name, ticker, frequency, run
+"""
+
+
+def missing_candle_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session bars missing inside every intraday series, as ranges to fetch again."""
+    return candle_gaps.missing_candle_ranges(_bars(spark, tables_dir))

@@ -74,3 +74,33 @@ def import_vendor_options(spark: SparkSession, tables_dir: str, option_root: str
     col.import_vendor_options(spark, store, read_table(spark, tables_dir, "minute_aggs"), option_root,
                               provider=provider, force=force)
     return read_snapshots(spark, store).select(*IMPORTED_COLUMNS)
+
+
+CATALOG_CHAIN_REPLIES_SQL = r"""
+WITH ok AS (SELECT DISTINCT ON (payload_id) *, regexp_replace(upper(trim(symbol)), '^\$', '') AS canon FROM chain_payloads
+            WHERE json_valid(payload) AND (payload->>'$.status') = 'SUCCESS'),
+u AS (SELECT provider_name, regexp_replace(upper(trim(symbol)), '^\$', '') AS canon, ordinal, option_root AS entry_root FROM universe),
+served AS (SELECT ok.*, u.ordinal, CASE WHEN u.ordinal IS NULL THEN ok.option_root ELSE u.entry_root END AS root
+           FROM ok LEFT JOIN u USING (provider_name, canon)),
+counted AS (SELECT *, date_trunc('second', fetched_at) AS observed_at,
+              regexp_replace(regexp_replace(regexp_replace(upper(trim(coalesce(nullif(trim(root), ''), symbol))), '^\$', ''),
+                             '[^A-Z0-9^]+', '_', 'g'), '^_+|_+$', '', 'g') AS token,
+              len(list_filter(list_concat(coalesce(json_extract_string(payload, '$.callExpDateMap.*.*[*].optionRoot'), []),
+                                          coalesce(json_extract_string(payload, '$.putExpDateMap.*.*[*].optionRoot'), [])),
+                              lambda r: coalesce(trim(root), '') = '' OR upper(r) = upper(root))) AS row_count
+            FROM served),
+named AS (SELECT *, coalesce(nullif(token, ''), 'SYMBOL') AS ticker FROM counted)
+SELECT 'options/' || provider_name || '/' || strftime(timezone('UTC', observed_at), '%Y/%m/%d') || '/' || ticker || '_exp' || expiration_date
+         || '_' || strftime(timezone('UTC', observed_at), '%Y-%m-%d_%H-%M-%S') || '.csv' AS path,
+       provider_name, ticker, expiration_date, observed_at, row_count
+FROM named
+QUALIFY row_number() OVER (PARTITION BY provider_name, ticker, expiration_date, observed_at
+                           ORDER BY fetched_at DESC, payload_id DESC, ordinal DESC NULLS LAST) = 1
+"""
+
+
+def catalog_chain_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog entry of every snapshot that landed chain replies give the configured universe, empty ones too."""
+    use_job_settings(spark)
+    return col.reply_snapshots(read_table(spark, tables_dir, "chain_payloads"),
+                               read_table(spark, tables_dir, "universe"))

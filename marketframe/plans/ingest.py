@@ -96,3 +96,27 @@ def payload_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_job_settings(spark)
     return pl.payload_failures(read_table(spark, tables_dir, "bar_payloads"),
                                read_table(spark, tables_dir, "chain_payloads"))
+
+
+REFETCH_BAR_REQUESTS_SQL = r"""
+WITH r AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN json_extract(payload, '$.error') IS NULL AND coalesce(json_array_length(payload,
+              CASE adapter WHEN 'schwab' THEN '$.candles' WHEN 'ibkr' THEN '$.bars' ELSE '$.none' END), 0) > 0
+            ELSE false END AS brings,
+         row_number() OVER (PARTITION BY provider_name, adapter, symbol, frequency ORDER BY fetched_at DESC, payload_id DESC) AS n,
+         trim(symbol) AS s, replace(upper(regexp_replace(symbol, '^\$', '')), '.', ' ') AS i
+  FROM bar_payloads)
+SELECT provider_name, adapter, symbol, frequency, fetched_at AS last_tried,
+       CASE WHEN adapter = 'ibkr' THEN i
+            WHEN upper(s) IN ('COMPX', 'DJX', 'MID', 'NDX', 'OEX', 'RUT', 'SPX', 'VIX', 'VIX9D', 'VIX1D', 'XSP') THEN '$' || s
+            ELSE s END AS broker_symbol,
+       CASE WHEN adapter = 'ibkr' THEN CASE WHEN i IN ('SPX', 'VIX', 'VIX9D', 'VIX1D', 'XSP', 'COR1M') THEN 'CBOE'
+            WHEN i = 'NDX' THEN 'NASDAQ' WHEN i = 'RUT' THEN 'RUSSELL' ELSE 'SMART' END END AS exchange
+FROM r WHERE n = 1 AND NOT brings
+"""
+
+
+def refetch_bar_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar requests to send again because their latest reply brought no bars, in their broker's own symbol."""
+    use_job_settings(spark)
+    return pl.refetch_bar_requests(read_table(spark, tables_dir, "bar_payloads"))

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["option_quotes", "candle_bars", "bar_payloads", "chain_payloads", "minute_aggs", "file_catalog",
-          "fetch_runs", "ticker_status", "index_intervals", "constituents", "universe"]
+          "remote_objects", "fetch_runs", "ticker_status", "index_intervals", "constituents", "universe"]
 
 
 def duckdb_rows(sql: str, tables_dir: str):
