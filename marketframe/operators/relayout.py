@@ -6,7 +6,7 @@ its sample, ``options/<provider>/YYYY/MM/DD/``.  The plan gives every
 snapshot file one action: ``skip`` when it is already in its dated folder
 (``already_in_place``) or its dated target exists (``target_exists``), else
 ``move``.  Moving rewrites the snapshots into the store's dated partitions
-(``provider / root / sample_date``) and re-keys their catalog rows from the
+(``provider / sample_date``) and re-keys their catalog rows from the
 old path to the new one.  Files are never deleted here; the plan says which
 flat files the store now holds.
 """
@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketframe.functions.paths import SNAPSHOT_NAME, dated_folder_date, file_name, parent_folder
-from marketframe.operators.store import KEY, publish_catalog, read_snapshots, snapshot_catalog_rows, write_snapshots
+from marketframe.operators.store import (KEY, STORE_PARTITIONS, publish_catalog, read_snapshots,
+                                         snapshot_catalog_rows, write_snapshots)
 from marketframe.sources.files import list_files, read_option_snapshots
+from marketframe.sources.tables import touched_rows
 
 PLAN_COLUMNS = ["path", "target_path", "provider_name", "option_root", "expiration_date", "sampled_at_utc",
                 "action", "reason"]
@@ -55,9 +57,10 @@ def relayout_option_snapshots(spark: SparkSession, data_root: str, store_dir: st
     ``target_exists`` too.  Each moved snapshot gets a catalog row at its
     dated path and the row of its old path is removed.
     """
-    listing = list_files(spark, data_root, "options")
-    stored = read_snapshots(spark, store_dir).select(*KEY).distinct().withColumn("_stored", F.lit(True))
-    planned = relayout_plan(listing).join(stored, KEY, "left")
+    plan = relayout_plan(list_files(spark, data_root, "options"))
+    days = plan.select("provider_name", F.to_date("sampled_at_utc").alias("sample_date"))
+    stored = touched_rows(read_snapshots(spark, store_dir), days, STORE_PARTITIONS)
+    planned = plan.join(stored.select(*KEY).distinct().withColumn("_stored", F.lit(True)), KEY, "left")
     reason = F.when((F.col("reason") == "relocated") & F.col("_stored").isNotNull(), "target_exists").otherwise(
         F.col("reason"))
     plan = (planned.withColumn("reason", reason)

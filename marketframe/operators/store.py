@@ -3,9 +3,10 @@
 A store folder holds three tables:
 
 ``option_quotes``
-    Snapshot rows partitioned by ``provider_name / option_root / sample_date``
-    (the UTC day of the sample).  A snapshot key never spans partitions, so
-    replacing a snapshot rewrites only the days it touches.
+    Snapshot rows partitioned by ``provider_name / sample_date`` (the UTC day
+    of the sample) and sorted by root inside, so a day is a few large files
+    and one root is read by row group.  A snapshot key never spans
+    partitions, so replacing a snapshot rewrites only the days it touches.
 ``catalog`` and ``catalog_log``
     One row per stored dataset (snapshot, candle series, compacted day),
     keyed by ``path``.  Changes are appended to ``catalog_log`` (partitioned
@@ -32,7 +33,8 @@ from marketframe.sources.tables import (path_exists, read_current, read_or_empty
                                         write_version)
 
 KEY = SNAPSHOT_KEY
-STORE_PARTITIONS = ["provider_name", "option_root", "sample_date"]
+STORE_PARTITIONS = ["provider_name", "sample_date"]
+STORE_ORDER = ["option_root", "sampled_at_utc", "expiration_date"]
 STORED_SCHEMA = T.StructType(
     [T.StructField("expiration_date", T.DateType()), T.StructField("sampled_at_utc", T.TimestampType()),
      T.StructField("fetched_at", T.TimestampType())]
@@ -166,10 +168,14 @@ def compact_catalog(spark: SparkSession, store_dir: str) -> None:
         write_version(read_catalog(spark, store_dir), catalog_path(store_dir), last)
 
 
-def snapshot_catalog_rows(index: DataFrame, updated_at=None, storage_format: str = "parquet") -> DataFrame:
-    """Catalog rows of snapshots from an index ``KEY, row_count``: sample time as both observations."""
+def snapshot_catalog_rows(index: DataFrame, updated_at=None, storage_format: str = "parquet",
+                          keep: list[str] | None = None) -> DataFrame:
+    """Catalog rows of snapshots from an index ``KEY, row_count``: sample time as both observations.
+
+    ``keep`` names catalog columns that ``index`` itself carries, such as ``path`` and ``file_size`` of files.
+    """
     now = F.current_timestamp() if updated_at is None else F.lit(updated_at).cast("timestamp")
-    return index.select(
+    rows = index.select(
         snapshot_path("provider_name", "option_root", "expiration_date", "sampled_at_utc").alias("path"),
         F.lit("options").alias("dataset_type"), "provider_name", F.col("option_root").alias("ticker"),
         F.lit(None).cast("string").alias("frequency"), "expiration_date",
@@ -178,7 +184,10 @@ def snapshot_catalog_rows(index: DataFrame, updated_at=None, storage_format: str
         F.lit(1).cast("long").alias("source_file_count"), F.col("row_count").cast("long").alias("row_count"),
         F.col("sampled_at_utc").alias("first_observed_at"), F.col("sampled_at_utc").alias("last_observed_at"),
         F.lit(None).cast("long").alias("file_mtime"), F.lit(None).cast("long").alias("file_size"),
-        now.alias("updated_at"))
+        now.alias("updated_at"), *[F.col(c).alias(f"_{c}") for c in keep or []])
+    for c in keep or []:
+        rows = rows.withColumn(c, F.col(f"_{c}")).drop(f"_{c}")
+    return rows
 
 
 def write_snapshots(spark: SparkSession, store_dir: str, rows: DataFrame, mode: str = "error",
@@ -208,7 +217,8 @@ def write_snapshots(spark: SparkSession, store_dir: str, rows: DataFrame, mode:
             if taken:
                 names = ", ".join(f"{r.option_root} {r.expiration_date} {r.sampled_at_utc}" for r in taken)
                 raise SnapshotCollisionError(f"Snapshots already stored (use force to replace): {names}")
-        upsert_partitions(incoming, quotes_path(store_dir), STORE_PARTITIONS, KEY + ["sample_date"], STORED_SCHEMA)
+        upsert_partitions(incoming, quotes_path(store_dir), STORE_PARTITIONS, KEY + ["sample_date"], STORED_SCHEMA,
+                          STORE_ORDER)
     finally:
         incoming.unpersist()
     publish_catalog(spark, store_dir, snapshot_catalog_rows(report.withColumnRenamed("rows_written", "row_count")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketframe.session import shared_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -58,87 +60,29 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-# Beyond this many touched partitions the folders are not listed one by one;
-# the table is read whole and a semi join keeps the touched partitions.
-MAX_PRUNED_PARTITIONS = 20_000
-
-# Characters Spark escapes as %XX in partition folder names (Hive's rule).
-PARTITION_ESCAPED = set(chr(c) for c in range(0x01, 0x20)) | set('"#%\'*/:=?\\\x7f{[]^')
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def partition_folder_name(value) -> str:
-    """The folder text Spark writes for a partition value."""
-    if value is None:
-        return NULL_PARTITION
-    text = value.isoformat() if hasattr(value, "isoformat") else str(value)
-    if text == "":
-        return NULL_PARTITION
-    return "".join(f"%{ord(ch):02X}" if ch in PARTITION_ESCAPED else ch for ch in text)
-
+def touched_rows(existing: DataFrame, touched: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``existing`` whose values of ``columns`` occur in ``touched``.
 
-def read_partitions(spark: SparkSession, path: str, schema, partition_by: list[str], values: list) -> DataFrame:
-    """Rows of the listed partitions of a partitioned Parquet table; only their folders are listed.
-
-    ``values`` holds one tuple per partition, in ``partition_by`` order.
-    Folders that do not exist are left out.
-    """
-    root = path.rstrip("/")
-    folders = ["/".join([root] + [f"{c}={partition_folder_name(v)}" for c, v in zip(partition_by, row)])
-               for row in values]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    present = []
-    for folder in folders:
-        p = jvm.org.apache.hadoop.fs.Path(folder)
-        if p.getFileSystem(conf).exists(p):
-            present.append(folder)
-    if not present:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*present)
-
-
-def touched_partitions(existing: DataFrame, touched: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Rows of ``existing`` in the partitions listed by ``touched``, with the scan pruned to them.
-
-    The distinct partition values (one row per touched partition, at most
-    ``MAX_PRUNED_PARTITIONS``) become ``isin`` filters that prune the
-    folders read, and a broadcast semi join of that same bounded list keeps
-    exactly the touched combinations.  Past the bound, a plain semi join
-    restricts the rows instead.
+    The smallest and largest value of each column become plain filters, so
+    partition folders and row groups outside them are never read; a semi join
+    then keeps exactly the touched combinations.  Nulls match nulls.
     """
-    keys = touched.select(*partition_by).distinct()
-    values = keys.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(values) > MAX_PRUNED_PARTITIONS:
-        return existing.join(keys, partition_by, "left_semi")
-    return _semi_join_values(existing, values, keys.schema, partition_by)
-
-
-def _semi_join_values(existing: DataFrame, values: list, schema, partition_by: list[str]) -> DataFrame:
-    if not values:
-        return existing.limit(0)
-    pruned = existing
-    for i, c in enumerate(partition_by):
-        present = sorted({r[i] for r in values if r[i] is not None})
-        cond = F.col(c).isin(present) if present else F.lit(False)
-        if any(r[i] is None for r in values):
-            cond = cond | F.col(c).isNull()
-        pruned = pruned.filter(cond)
-    listed = existing.sparkSession.createDataFrame(values, schema).toDF(*[f"_t_{c}" for c in partition_by])
+    keys = touched.select(*columns).distinct()
+    bounds = keys.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)],
+                      *[F.bool_or(F.col(c).isNull()).alias(f"null_{c}") for c in columns]).first()
+    for c in columns:
+        inside = F.col(c).between(F.lit(bounds[f"min_{c}"]), F.lit(bounds[f"max_{c}"]))
+        existing = existing.filter(inside | F.col(c).isNull() if bounds[f"null_{c}"] else inside)
+    keys = keys.toDF(*[f"_touched_{c}" for c in columns])
     same = F.lit(True)
-    for c in partition_by:
-        same = same & pruned[c].eqNullSafe(listed[f"_t_{c}"])
-    return pruned.join(F.broadcast(listed), same, "left_semi")
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_touched_{c}"))
+    return existing.join(keys, same, "left_semi")
 
 
-def read_touched(spark: SparkSession, path: str, schema, partition_by: list[str], touched: DataFrame) -> DataFrame:
-    """Rows of a partitioned table in the partitions ``touched`` names, listing only those folders."""
-    keys = touched.select(*partition_by).distinct()
-    values = keys.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(values) > MAX_PRUNED_PARTITIONS:
-        return read_or_empty(spark, path, schema).join(keys, partition_by, "left_semi")
-    rows = read_partitions(spark, path, schema, partition_by, values)
-    return _semi_join_values(rows, values, keys.schema, partition_by)
+def read_touched(spark: SparkSession, path: str, schema, columns: list[str], touched: DataFrame) -> DataFrame:
+    """Rows of a Parquet table whose values of ``columns`` occur in ``touched``."""
+    return touched_rows(read_or_empty(spark, path, schema), touched, columns)
 
 
 def upsert_partitions(incoming: DataFrame, path: str, partition_by: list[str], key: list[str],
@@ -146,43 +90,37 @@ def upsert_partitions(incoming: DataFrame, path: str, partition_by: list[str], k
     """Replace, in a partitioned Parquet table, every row whose ``key`` occurs in ``incoming``.
 
     The partition columns must be part of ``key``, so a key never spans
-    partitions.  Only the key columns of the touched partitions are read to
-    find which incoming keys are already stored.  Partitions holding such a
-    key are rewritten (their rows minus the replaced keys, plus the incoming
-    rows) by a dynamic partition overwrite; incoming rows of all other
-    partitions are appended, so adding new keys never rewrites stored data.
-    Rewriting runs first: a job that stops between the two writes and runs
-    again finds its appended keys stored and replaces them, so a replay
-    gives the same table.  Rows are rebalanced by the partition columns:
-    adaptive execution packs small partitions into one task (one file per
-    partition folder) and splits a large one over several tasks, so a hot
-    root or day does not land on one task.
+    partitions, and keys hold no nulls.  Only the key columns of the touched
+    partitions are read to find which incoming keys are already stored.
+    Partitions holding such a key are rewritten (their rows minus the replaced
+    keys, plus the incoming rows) by a dynamic partition overwrite; incoming
+    rows of all other partitions are appended, so adding new keys never
+    rewrites stored data.  Rewriting runs first: a job that stops between the
+    two writes and runs again finds its appended keys stored and replaces
+    them, so a replay gives the same table.  Rows are rebalanced by the
+    partition columns: adaptive execution packs small partitions into one task
+    (one file per partition folder) and splits a large one over several tasks,
+    so a hot day does not land on one task.
     """
     spark = incoming.sparkSession
-    columns = [f.name for f in schema.fields]
-    incoming = incoming.select(*columns).persist()
+    shared_dir(spark)
+    incoming = incoming.select(*[f.name for f in schema.fields]).persist()
+
+    def arranged(rows: DataFrame) -> DataFrame:
+        rows = rows.hint("rebalance", *partition_by)
+        return rows.sortWithinPartitions(*partition_by, *sort_within) if sort_within else rows
+
     try:
-        stored_keys = read_touched(spark, path, schema, partition_by, incoming).select(*key).distinct()
         in_keys = incoming.select(*key).distinct()
-        replaced_parts = in_keys.join(stored_keys, key, "left_semi").select(*partition_by).distinct()
-        # The partitions to rewrite, fixed before anything is written: a short
-        # list is kept as literal rows and broadcast; a long one is checkpointed.
-        values = replaced_parts.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-        small = len(values) <= MAX_PRUNED_PARTITIONS
-        replaced = spark.createDataFrame(values, replaced_parts.schema) if small else replaced_parts.checkpoint()
-        appended = incoming
-        if values:
-            side = F.broadcast(replaced) if small else replaced
-            kept = read_touched(spark, path, schema, partition_by, replaced).join(in_keys, key, "left_anti")
-            fresh = incoming.join(side, partition_by, "left_semi")
-            merged = kept.unionByName(fresh).hint("rebalance", *partition_by)
-            if sort_within:
-                merged = merged.sortWithinPartitions(*sort_within)
-            write_partitions(merged, path, partition_by)
-            appended = incoming.join(side, partition_by, "left_anti")
-        out = appended.hint("rebalance", *partition_by)
-        if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("append").partitionBy(*partition_by).parquet(path)
+        stored = read_touched(spark, path, schema, partition_by, incoming)
+        # The partitions to rewrite, fixed before anything is written.
+        replaced = (stored.select(*key).join(in_keys, key, "left_semi").select(*partition_by).distinct()
+                    .checkpoint())
+        if not replaced.isEmpty():
+            kept = stored.join(replaced, partition_by, "left_semi").join(in_keys, key, "left_anti")
+            fresh = incoming.join(replaced, partition_by, "left_semi")
+            write_partitions(arranged(kept.unionByName(fresh)), path, partition_by)
+        added = incoming.join(replaced, partition_by, "left_anti")
+        arranged(added).write.mode("append").partitionBy(*partition_by).parquet(path)
     finally:
         incoming.unpersist()

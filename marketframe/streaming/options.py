@@ -7,26 +7,30 @@
     gets a start and a finish event in the run log (a failed reply is
     logged failed; the others go on).
 ``start_sampled_chains``
-    Keeps the last whole snapshot per fixed UTC bucket.  The state is the
-    snapshot store itself: a batch first stores each key's newest write
-    (an older write of a key never displaces a newer one), then recomputes
-    the buckets of the days it touched from the store and rewrites only
-    those days of the sampled table.  No watermark is needed and no
-    snapshot is lost to lateness; the result equals the batch downsample
-    of everything consumed so far.
+    Keeps the last whole snapshot per fixed UTC bucket.  The state is a table
+    of everything that arrived, partitioned by provider, day and micro-batch:
+    a batch writes its own partitions, which a replay replaces, then recomputes
+    the buckets of the days it touched from all their arrivals and rewrites
+    only those days of the sampled table.  No watermark is needed, no snapshot
+    is lost to lateness, a write may be split over batches, and the result
+    equals the batch downsample of everything consumed so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators import collection as col
 from marketframe.operators import options as opt
 from marketframe.operators.candles import WEEKDAY_SESSION, session_filter
-from marketframe.operators.store import KEY, STORE_PARTITIONS, STORED_SCHEMA, as_stored_rows, quotes_path
-from marketframe.sources.tables import (MAX_PRUNED_PARTITIONS, read_or_empty, read_touched, upsert_partitions,
-                                        write_partitions)
+from marketframe.operators.store import STORE_PARTITIONS, STORED_SCHEMA, as_stored_rows
+from marketframe.sources.tables import read_or_empty, read_touched, write_partitions
+
+ARRIVAL_PARTITIONS = [*STORE_PARTITIONS, "batch"]
+ARRIVALS_SCHEMA = T.StructType([*STORED_SCHEMA.fields, T.StructField("batch", T.StringType())])
 
 
 def _start(stream: DataFrame, each_batch, checkpoint_dir: str, trigger: dict | None,
@@ -73,39 +77,20 @@ def read_sampled(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_or_empty(spark, sampled_path(store_dir), STORED_SCHEMA)
 
 
-def store_newest_writes(spark: SparkSession, store_dir: str, rows: DataFrame) -> DataFrame:
-    """Store, per snapshot key, the incoming write when it is at least as new as the stored one.
+def arrivals_path(store_dir: str) -> str:
+    return f"{store_dir.rstrip('/')}/arrived_quotes"
 
-    Returns the ``provider_name, option_root, sample_date`` days touched, fixed before the write.
-    A write must arrive whole in one batch (one landed file holds whole
-    writes); a write seen again replaces itself, so replays are harmless.
-    """
-    incoming = as_stored_rows(rows)
-    newest_in = incoming.groupBy(*KEY, "sample_date").agg(F.max("fetched_at").alias("fetched_at"))
-    days = newest_in.select(*STORE_PARTITIONS).distinct()
-    stored = (read_touched(spark, quotes_path(store_dir), STORED_SCHEMA, STORE_PARTITIONS, days)
-              .groupBy(*KEY).agg(F.max("fetched_at").alias("_stored_at")))
-    winners = (newest_in.join(stored, KEY, "left")
-               .filter(F.col("_stored_at").isNull() | (F.col("fetched_at") >= F.col("_stored_at")))
-               .select(*KEY, "fetched_at"))
-    fresh = incoming.join(winners, KEY + ["fetched_at"], "left_semi").persist()
-    try:
-        days = fresh.select(*STORE_PARTITIONS).distinct()
-        values = days.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-        touched = (spark.createDataFrame(values, days.schema) if len(values) <= MAX_PRUNED_PARTITIONS
-                   else days.checkpoint())
-        upsert_partitions(fresh, quotes_path(store_dir), STORE_PARTITIONS, KEY + ["sample_date"], STORED_SCHEMA)
-        return touched
-    finally:
-        fresh.unpersist()
+
+def store_arrivals(rows: DataFrame, store_dir: str, batch: str) -> None:
+    """Store the rows of one micro-batch as they came; the same batch stored again replaces itself."""
+    arrived = as_stored_rows(rows).withColumn("batch", F.lit(batch)).hint("rebalance", *ARRIVAL_PARTITIONS)
+    write_partitions(arrived, arrivals_path(store_dir), ARRIVAL_PARTITIONS)
 
 
 def resample_days(spark: SparkSession, store_dir: str, touched: DataFrame, frequency="5min",
                   selector: str = "last") -> None:
-    """Rewrite the sampled table's rows for the touched days (``provider_name, option_root, sample_date``)."""
-    if touched.isEmpty():
-        return
-    rows = read_touched(spark, quotes_path(store_dir), STORED_SCHEMA, STORE_PARTITIONS, touched)
+    """Rewrite the sampled table's rows for the touched days (``provider_name, sample_date``)."""
+    rows = read_touched(spark, arrivals_path(store_dir), ARRIVALS_SCHEMA, STORE_PARTITIONS, touched)
     sampled = opt.downsample_option_chains(rows, frequency, selector)
     write_partitions(sampled.select(*STORED_SCHEMA.fieldNames()).hint("rebalance", *STORE_PARTITIONS),
                      sampled_path(store_dir), STORE_PARTITIONS)
@@ -117,12 +102,21 @@ def start_sampled_chains(quotes: DataFrame, store_dir: str, checkpoint_dir: str,
     """Start thinning a stream of snapshot rows (``option_quotes`` layout) to one snapshot per bucket.
 
     Buckets are whole UTC days apart at most, so recomputing the touched
-    days is exact.  Read the result with ``read_sampled``.
+    days is exact.  Batches are told apart by checkpoint folder and number, so
+    several streams may feed one store.  Read the result with ``read_sampled``.
     """
     spark = quotes.sparkSession
     opt.bucket_width(frequency)
+    stream_id = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_dir).hex[:12]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        resample_days(spark, store_dir, store_newest_writes(spark, store_dir, batch), frequency, selector)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                store_arrivals(batch, store_dir, f"{stream_id}-{batch_id}")
+                days = batch.select("provider_name", F.to_date("sampled_at_utc").alias("sample_date"))
+                resample_days(spark, store_dir, days, frequency, selector)
+        finally:
+            batch.unpersist()
 
     return _start(quotes, each_batch, checkpoint_dir, trigger, name)

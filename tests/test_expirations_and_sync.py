@@ -5,7 +5,7 @@ import os
 import time
 
 from marketframe.operators.expirations import match_dte_expirations
-from marketframe.operators.file_catalog import sync_candle_catalog, sync_counts
+from marketframe.operators.file_catalog import sync_candle_catalog, sync_counts, sync_snapshot_catalog
 from marketframe.operators.store import read_catalog
 
 BASE = dt.date(2026, 3, 2)
@@ -74,3 +74,33 @@ def test_sync_adds_unknown_and_rebuilds_changed_files(spark, tmp_path):
     assert catalog["history/ibkr/EMPTY_day.csv"]["row_count"] == 0
     assert catalog["history/ibkr/EMPTY_day.csv"]["first_observed_at"] is None
     assert catalog["history/schwab/_ODD__day.csv"]["ticker"] == "_ODD_"
+
+
+def test_snapshot_file_sync_adds_rebuilds_and_keeps(spark, tmp_path):
+    root, store = tmp_path / "data", str(tmp_path / "store")
+    day = root / "options/schwab/2026/03/04"
+    day.mkdir(parents=True)
+
+    def write(name, lines):
+        (day / name).write_text("\n".join(["contract_type,symbol,strike", *lines]) + "\n")
+
+    kept, grown, empty, late = (f"SPXW_exp2026-03-20_2026-03-04_15-0{i}-00.csv" for i in range(4))
+    write(kept, ["CALL,A,1"])
+    write(grown, ["CALL,A,1"])
+    write(empty, [])
+    write("SPXW_samples_2026-03-04.csv", ["CALL,A,1"])  # a compacted day is no snapshot file
+
+    def sync():
+        changes = sync_snapshot_catalog(spark, str(root), store).collect()
+        counts = {r["path"].split("/")[-1]: r["row_count"] for r in read_catalog(spark, store).collect()}
+        return {r["path"].split("/")[-1]: r["action"] for r in changes}, counts
+
+    actions, counts = sync()
+    assert actions == {kept: "add", grown: "add", empty: "add", "SPXW_samples_2026-03-04.csv": "other"}
+    assert counts == {kept: 1, grown: 1, empty: 0}
+    write(grown, ["CALL,A,1", "PUT,B,2"])
+    write(late, ["PUT,B,2"])
+    actions, counts = sync()
+    assert (actions[kept], actions[grown], actions[empty], actions[late]) == ("skip", "rebuild", "skip", "add")
+    assert counts == {kept: 1, grown: 2, empty: 0, late: 1}
+    assert set(sync()[0].values()) == {"skip", "other"}

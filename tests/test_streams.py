@@ -82,3 +82,13 @@ def test_sampled_chain_stream_takes_late_and_rewritten_snapshots(spark, tmp_path
     batch = sorted((r["sampled_at_utc"], r["symbol"]) for r in opt.downsample_option_chains(
         spark.createDataFrame(first + second, QUOTE_SCHEMA), "5min").collect())
     assert streamed == batch == [(s2, "B"), (dt.datetime(2026, 3, 2, 15, 5, 30), "C")]
+
+
+def test_sampled_chain_stream_joins_a_write_split_over_batches(spark, tmp_path):
+    store, landing, ckpt = str(tmp_path / "store"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    s = dt.datetime(2026, 3, 2, 15, 0, 10)
+    halves = [[("schwab", "SPXW", dt.date(2026, 3, 20), s, s, "CALL", symbol, 1.0, 1.0)] for symbol in ("A", "B")]
+    for i, half in enumerate(halves):
+        _land(spark, half, QUOTE_SCHEMA, f"{landing}/{i:03d}")
+        _consume(spark, QUOTE_SCHEMA, landing, lambda stream: start_sampled_chains(stream, store, ckpt, "5min"))
+    assert sorted(r["symbol"] for r in read_sampled(spark, store).collect()) == ["A", "B"]
