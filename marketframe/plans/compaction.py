@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import compaction as cmp
 from marketframe.plans.options import STORED_SNAPSHOTS_CTE
+from marketframe.operators.store import publish_catalog
 from marketframe.session import new_work_dir, use_job_settings
 from marketframe.sources.tables import read_table
 
@@ -69,15 +70,17 @@ COMPACTED_DAY_COLUMNS = ["provider_name", "option_root", "sample_date", "sampled
 
 
 def compact_option_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        mixed_layouts: str = "fail") -> DataFrame:
+                        mixed_layouts: str = "allow") -> DataFrame:
     """Every provider, root and UTC day of stored snapshots written as CSV and Parquet, with catalog rows.
 
-    The catalog rows go to ``<out>/catalog``; the compacted rows are
-    returned as read back from the Parquet copy.
+    The catalog rows go to the catalog of the store ``out_dir``; the compacted
+    rows are returned as read back from the Parquet copy.  Days that mix
+    snapshot layouts are compacted like all others unless ``mixed_layouts``
+    says ``fail`` or ``skip``.
     """
     out = out_dir or new_work_dir(spark, "compacted")
     catalog = cmp.compact_option_days(spark, _quotes(spark, tables_dir), out, mixed_layouts=mixed_layouts)
-    catalog.write.mode("overwrite").parquet(f"{out}/catalog")
+    publish_catalog(spark, out, catalog)
     return spark.read.parquet(f"{out}/parquet").select(*COMPACTED_DAY_COLUMNS)
 
 
