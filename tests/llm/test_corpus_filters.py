@@ -80,6 +80,17 @@ def test_nearest_examples_tell_toxic_texts(spark):
     assert {r["score"] for r in toxicity.score_toxicity(documents, learned.where("toxic = 0")).collect()} == {toxicity.BASE_SCORE}
 
 
+def test_rare_insults_and_clean_texts_are_compared(spark):
+    # Made-up texts: one insult stands in 3 examples only, which alone could also be chance.
+    rows = [(i, _prose(i, 60) + (" blorgface" if i % 4 == 0 else "") + (" snarkwit snarkwit" if i in (1, 5, 9) else ""), int(i % 4 == 0 or i in (1, 5, 9))) for i in range(400)]
+    asked = [(1000, "you snarkwit"), (1001, _prose(3, 60)), (1002, "words unheard")]
+    documents = spark.createDataFrame([r[:2] for r in rows] + asked, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in toxicity.score_toxicity(documents, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")).collect()}
+    assert {e["id"] for e in got[1000]["evidence"]} == {1, 5, 9} and got[1000]["score"] >= toxicity.THRESHOLD
+    assert got[1001]["evidence"][0]["id"] == 3 and got[1001]["evidence"][0]["toxic"] == 0
+    assert got[1002]["score"] == toxicity.BASE_SCORE
+
+
 def test_block_index_returns_the_exact_nearest():
     import numpy as np
 
