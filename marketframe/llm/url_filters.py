@@ -5,8 +5,9 @@ dated changes of each list entry become validity intervals, and every capture
 is judged by the entries that were active at its fetch time.
 
 An entry is a domain (``example.org``, also covering its subdomains) or a
-domain with a path prefix (``example.org/ads``, whole path segments).  A
-capture is looked up under every domain and path prefix that can cover it, so
+domain with a path prefix of any depth (``example.org/ads``, whole path
+segments).  Domains ignore case, paths do not.  A capture is looked up under
+every domain and path prefix, down to the deepest entry of the lists, so
 the match is an equality join on key and month; an interval appears once for
 each month it touches.  Everything is a DataFrame expression.
 
@@ -21,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_PATH_SEGMENTS = 3
 FOREVER = "9999-12-31 00:00:00"
 
 
@@ -37,13 +37,20 @@ def url_path(url: Column) -> Column:
     return F.regexp_replace(path, r"^/+|/+$", "")
 
 
-def lookup_keys(url: Column) -> Column:
-    """All list entries that would cover the URL: its domain and parent domains, and its domain with path prefixes."""
+def list_entry(entry: Column) -> Column:
+    """A list entry as it is looked up: its domain in lower case without ``www.``, its path without needless slashes."""
+    parts = F.regexp_replace(F.trim(entry), "/+", "/")
+    domain = F.regexp_replace(F.lower(F.regexp_extract(parts, "^[^/]*", 0)), r"^www\.", "")
+    return F.regexp_replace(F.concat(domain, F.regexp_extract(parts, "/.*$", 0)), "/$", "")
+
+
+def lookup_keys(url: Column, depth: int) -> Column:
+    """All list entries that would cover the URL: its domain and parent domains, and its domain with up to ``depth`` path segments."""
     labels = F.split(url_host(url), r"\.")
     n = F.size(labels)
     domains = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda i: F.array_join(F.slice(labels, i, n), "."))
     segments = F.filter(F.split(url_path(url), "/+"), lambda s: s != "")
-    prefixes = F.transform(F.slice(segments, F.lit(1), F.lit(MAX_PATH_SEGMENTS)),
+    prefixes = F.transform(F.slice(segments, F.lit(1), F.lit(depth)),
                            lambda s, i: F.concat(url_host(url), F.lit("/"), F.array_join(F.slice(segments, F.lit(1), i + 1), "/")))
     return F.array_distinct(F.concat(domains, prefixes))
 
@@ -53,8 +60,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
     Repeated additions of an active entry do not cut its interval.  An interval includes its start, not its end.
     """
-    entry = F.regexp_replace(F.lower(F.trim("entry")), r"^www\.|/+$", "")
-    folded = (changes.where("changed_at is not null and action in ('add', 'remove')").withColumn("entry", entry).where("entry != ''")
+    folded = (changes.where("changed_at is not null and action in ('add', 'remove')").withColumn("entry", list_entry(F.col("entry"))).where("entry != ''")
               .groupBy("list_name", "entry", "changed_at").agg(F.max((F.col("action") == "add").cast("int")).alias("active")))
     order = Window.partitionBy("list_name", "entry").orderBy("changed_at")
     turns = folded.withColumn("before", F.coalesce(F.lag("active").over(order), F.lit(0))).where("active != before")
@@ -72,7 +78,8 @@ def match_url_lists(captures: DataFrame, changes: DataFrame, page_id: str = "pag
     until = F.least(F.col("valid_to"), F.lit(last).cast("timestamp"))
     monthly = intervals.where(F.col("valid_from") <= F.lit(last).cast("timestamp")).withColumn("month", F.explode(F.sequence(
         F.trunc("valid_from", "month"), F.trunc(until, "month"), F.expr("interval 1 month"))))
-    keys = pages.where("url is not null and fetched_at is not null").distinct().withColumn("entry", F.explode(lookup_keys(F.col("url"))))
+    depth = changes.agg(F.max(F.size(F.split(list_entry(F.col("entry")), "/")) - 1)).first()[0] or 0
+    keys = pages.where("url is not null and fetched_at is not null").distinct().withColumn("entry", F.explode(lookup_keys(F.col("url"), max(depth, 0))))
     keys = keys.withColumn("month", F.trunc("fetched_at", "month"))
     hits = keys.join(monthly, ["entry", "month"]).where("fetched_at >= valid_from and fetched_at < valid_to")
     found = hits.groupBy(*[F.col(c).alias(f"found_{c}") for c in pages.columns]).agg(

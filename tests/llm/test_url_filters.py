@@ -26,6 +26,14 @@ def test_captures_meet_the_entries_of_their_time(spark):
     assert {r["page_id"]: r["lists"] for r in found}[5] == ["ads"] and {r["page_id"]: r["entries"] for r in found}[6] == []
 
 
+def test_deep_paths_and_their_case(spark):
+    changes = _changes(spark, [("deep", "WWW.Example.org/a/b//c/d/", "add", "2026-01-01"), ("deep", "example.org/Ads", "add", "2026-01-01")])
+    urls = ["https://example.org/a/b/c/d/e", "https://example.org/a/b/c/dd", "https://EXAMPLE.org/Ads/1", "https://example.org/ads/1"]
+    captures = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("page_id", "url", "timestamp'2026-01-12' fetched_at")
+    found = {r["page_id"]: r["entries"] for r in url_filters.match_url_lists(captures, changes).collect()}
+    assert found == {0: ["example.org/a/b/c/d"], 1: [], 2: ["example.org/Ads"], 3: []}
+
+
 def test_empty_tables(spark):
     changes = _changes(spark, CHANGES)
     captures = spark.createDataFrame([(1, "https://example.org", "x")], "page_id long, url string, at string").selectExpr("page_id", "url", "timestamp'2026-01-12' fetched_at")
