@@ -8,6 +8,10 @@ marking a word twice, until no run of ``min_match`` words is left.  The share
 of the item that got marked is its coverage, so a passage whose parts were
 reordered counts as much as a verbatim one.
 
+Only matches within a stretch of text of ``STRETCH`` times the item's length
+add up, and at least ``MIN_WORDS`` words must match, or the whole of a shorter
+item: common phrases alone do not make a text contaminated.
+
 The benchmark goes to the tasks in blocks of bounded size, each compared with
 every text in a pass of its own; a usual benchmark is one block.  Items of
 fewer than ``min_match`` words cannot be found.  Null texts hold nothing.
@@ -16,6 +20,7 @@ fewer than ``min_match`` words cannot be found.  Null texts hold nothing.
 from __future__ import annotations
 
 import heapq
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +33,8 @@ from marketframe.llm.words import ALPHANUMERIC, find_words, hash_windows, hash_w
 
 MIN_MATCH = 4
 COVERAGE = 0.5
+MIN_WORDS = 8
+STRETCH = 2
 BLOCK_TEXT_BYTES = 8 << 20
 _VALUES = lower_case_values()
 
@@ -88,6 +95,23 @@ def tile(text_at: np.ndarray, item_at: np.ndarray, window: int) -> int:
     return len(in_item)
 
 
+def most_marked(text_at: np.ndarray, item_at: np.ndarray, window: int, size: int, needed: int) -> int:
+    """Most words of an item of ``size`` words marked within one stretch of text; 0 if fewer than ``needed``."""
+    order = np.argsort(text_at, kind="stable")
+    text_at, item_at = text_at[order], item_at[order]
+    ends = np.searchsorted(text_at, text_at + max(STRETCH * size, window) - window, side="right")
+    best = 0
+    # A stretch that ends where an earlier one ends lies within it.
+    for s in np.flatnonzero(np.r_[True, np.diff(ends) > 0]):
+        places = np.unique(item_at[s: ends[s]])
+        within = int(np.minimum(np.diff(np.r_[places, places[-1] + window]), window).sum())
+        if within >= needed and within > best:  # tiling marks no more than the words that the runs cover
+            best = max(best, tile(text_at[s: ends[s]], item_at[s: ends[s]], window))
+            if best == size:
+                break
+    return best if best >= needed else 0
+
+
 def find_in_texts(texts: pa.Array, index: BenchmarkIndex, min_match: int = MIN_MATCH, coverage: float = COVERAGE) -> list[list[dict]]:
     """For each text the items it covers to at least ``coverage``."""
     found: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -112,10 +136,11 @@ def find_in_texts(texts: pa.Array, index: BenchmarkIndex, min_match: int = MIN_M
         cuts = np.flatnonzero(np.r_[True, (np.diff(owner) != 0) | (np.diff(item) != 0)])
         for s, e in zip(cuts, np.r_[cuts[1:], len(at)]):
             size = int(index.sizes[item[s]])
-            if len(np.unique(place[s:e])) * min_match < coverage * size:
+            needed = max(math.ceil(coverage * size), min(size, MIN_WORDS))
+            if len(np.unique(place[s:e])) * min_match < needed:
                 continue  # even without overlap these seeds cannot cover enough
-            marked = tile(at[s:e], place[s:e], min_match)
-            if marked >= coverage * size:
+            marked = most_marked(at[s:e], place[s:e], min_match, size, needed)
+            if marked:
                 found[block.first + owner[s]].append(
                     {"item_id": index.item_ids[item[s]], "matched_words": marked, "item_words": size})
     return found

@@ -67,6 +67,16 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert decontamination.drop_contaminated(documents, benchmark.where("item_id = 0")).count() == 5
 
 
+def test_common_phrases_are_no_leak(spark):
+    question = "What is the capital of France"
+    long = _prose(5, 16).split()
+    apart = " ".join(long[:4]) + " " + _prose(6, 500) + " " + " ".join(long[8:12])
+    texts = [(1, "Tell me what is the capital city"), (2, "So: what is the capital of France?"), (3, apart), (4, " ".join(long[:4] + ["between"] + long[8:12]))]
+    found = decontamination.add_benchmark_hits(spark.createDataFrame(texts, "doc_id long, text string"),
+                                               spark.createDataFrame([(1, question), (2, " ".join(long))], "item_id long, text string")).collect()
+    assert {r["doc_id"]: [(h["item_id"], h["matched_words"]) for h in r["benchmark_hits"]] for r in found} == {1: [], 2: [(1, 6)], 3: [], 4: [(2, 8)]}
+
+
 def test_nearest_examples_tell_toxic_texts(spark):
     insults = ["blorgface", "grumblefool", "snarkwit"]  # made-up insults
     rows = [(i, _prose(i, 60) + (f" {insults[i % 3]}{'s' * (i % 2)} " if i % 4 == 0 else " ") + _prose(5000 + i, 20), int(i % 4 == 0)) for i in range(600)]
