@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketframe.functions.paths import SNAPSHOT_NAME, dated_folder_date, file_name, parent_folder
 from marketframe.operators.store import (KEY, STORE_PARTITIONS, publish_catalog, read_snapshots,
                                          snapshot_catalog_rows, write_snapshots)
-from marketframe.sources.files import list_files, read_option_snapshots
+from marketframe.sources.files import read_option_snapshots
+from marketframe.sources.listing import list_files
 from marketframe.sources.tables import touched_rows
 
 PLAN_COLUMNS = ["path", "target_path", "provider_name", "option_root", "expiration_date", "sampled_at_utc",
@@ -36,7 +37,7 @@ def relayout_plan(listing: DataFrame) -> DataFrame:
                                              F.regexp_replace(F.regexp_extract(name, SNAPSHOT_NAME, 4), "-", ":")),
                                  F.lit("yyyy-MM-dd HH:mm:ss"))
     planned = snaps.select(
-        "path", "absolute_path",
+        "path", "absolute_path", "file_size",
         F.concat_ws("/", F.lit("options"), provider, F.date_format(sample_day, "yyyy/MM/dd"), name).alias("target_path"),
         provider.alias("provider_name"), F.regexp_extract(name, SNAPSHOT_NAME, 1).alias("option_root"),
         F.try_to_date(F.regexp_extract(name, SNAPSHOT_NAME, 2), "yyyy-MM-dd").alias("expiration_date"),
@@ -47,7 +48,7 @@ def relayout_plan(listing: DataFrame) -> DataFrame:
               .otherwise("relocated"))
     out = joined.withColumn("reason", reason).withColumn(
         "action", F.when(F.col("reason") == "relocated", "move").otherwise("skip"))
-    return out.select(*PLAN_COLUMNS, "absolute_path")
+    return out.select(*PLAN_COLUMNS, "absolute_path", "file_size")
 
 
 def relayout_option_snapshots(spark: SparkSession, data_root: str, store_dir: str) -> DataFrame:
@@ -65,14 +66,13 @@ def relayout_option_snapshots(spark: SparkSession, data_root: str, store_dir: st
         F.col("reason"))
     plan = (planned.withColumn("reason", reason)
             .withColumn("action", F.when(F.col("reason") == "relocated", "move").otherwise("skip"))
-            .select(*PLAN_COLUMNS, "absolute_path").checkpoint())
+            .select(*PLAN_COLUMNS, "absolute_path", "file_size").checkpoint())
     moves = plan.filter(F.col("action") == "move")
-    rows = read_option_snapshots(spark, f"{data_root.rstrip('/')}/options",
-                                 only=moves.select(F.col("absolute_path").alias("path"))).checkpoint()
+    rows = read_option_snapshots(spark, f"{data_root.rstrip('/')}/options", only=moves).checkpoint()
     if not moves.isEmpty():
         write_snapshots(spark, store_dir, rows, mode="error", fetched_at=F.current_timestamp())
         counts = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("row_count"))
         # a file without rows keeps a catalog row, with a count of zero
         index = moves.select(*KEY).join(counts, KEY, "left").fillna(0, ["row_count"])
         publish_catalog(spark, store_dir, snapshot_catalog_rows(index), deletes=moves.select("path"))
-    return plan.drop("absolute_path")
+    return plan.drop("absolute_path", "file_size")
