@@ -7,15 +7,11 @@ A store folder holds three tables:
     of the sample) and sorted by root inside, so a day is a few large files
     and one root is read by row group.  A snapshot key never spans
     partitions, so replacing a snapshot rewrites only the days it touches.
-``catalog`` and ``catalog_log``
+``catalog``
     One row per stored dataset (snapshot, candle series, compacted day),
-    keyed by ``path``.  Changes are appended to ``catalog_log`` (partitioned
-    by day): an upserted row replaces its path whole, a deleted path gets a
-    tombstone, so recording a change costs as much as the change.  Reading
-    takes, per path, the latest logged change over the base version in
-    ``catalog``; compaction folds the log into a new base version, whose
-    name is the time of the last change it holds, and later reads skip the
-    folded part of the log by that time.
+    keyed by ``path``.  Changes are appended, partitioned by day: an upserted
+    row replaces its path whole, a deleted path gets a row marked so.  Reading
+    takes the latest row of each path.
 ``run_events``
     The append-only fetch log: a start and a finish event per fetch, keyed by
     ``(run_id, event_seq)`` and partitioned by event day, so a replayed batch
@@ -29,8 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from marketframe.functions.paths import snapshot_path
 from marketframe.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, OPTION_CONTRACT_FIELDS, RUN_EVENT_SCHEMA, SNAPSHOT_KEY
 from marketframe.session import shared_dir
-from marketframe.sources.tables import (path_exists, read_current, read_or_empty, read_touched, upsert_partitions,
-                                        write_version)
+from marketframe.sources.tables import read_or_empty, read_touched, upsert_partitions
 
 KEY = SNAPSHOT_KEY
 STORE_PARTITIONS = ["provider_name", "sample_date"]
@@ -88,84 +83,36 @@ def as_stored_rows(rows: DataFrame, fetched_at=None) -> DataFrame:
     return rows.select(*cols)
 
 
-CATALOG_LOG_SCHEMA = T.StructType(CATALOG_SCHEMA.fields + [
+STORED_CATALOG_SCHEMA = T.StructType(CATALOG_SCHEMA.fields + [
     T.StructField("deleted", T.BooleanType()), T.StructField("published_at", T.TimestampType()),
-    T.StructField("log_date", T.DateType())])
-VERSION_FORMAT = "yyyy-MM-dd'T'HH-mm-ss.SSSSSS"
-
-
-def catalog_log_path(store_dir: str) -> str:
-    return f"{store_dir.rstrip('/')}/catalog_log"
-
-
-def _catalog_base(spark: SparkSession, store_dir: str) -> tuple[DataFrame, str | None]:
-    """The base version of the catalog and its name (the time of its last folded change)."""
-    path = catalog_path(store_dir)
-    if not path_exists(spark, f"{path}/_CURRENT"):
-        return spark.createDataFrame([], CATALOG_SCHEMA), None
-    version = spark.read.text(f"{path}/_CURRENT").first()[0]
-    return read_current(spark, path).select(*CATALOG_COLUMNS), version
-
-
-def _pending_changes(spark: SparkSession, store_dir: str, version: str | None) -> DataFrame:
-    log = read_or_empty(spark, catalog_log_path(store_dir), CATALOG_LOG_SCHEMA)
-    if version is not None:
-        folded = F.to_timestamp(F.lit(version), VERSION_FORMAT)
-        log = log.filter((F.col("log_date") >= F.to_date(folded)) & (F.col("published_at") > folded))
-    return log.drop("log_date")
+    T.StructField("publish_date", T.DateType())])
 
 
 def read_catalog(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The catalog as of its last change: the base version overlaid with every later logged change.
-
-    Only paths changed since the base version are resolved (latest change
-    per path, a tombstone removing the path); other base rows pass through
-    without a shuffle.
-    """
-    base, version = _catalog_base(spark, store_dir)
-    changes = _pending_changes(spark, store_dir, version)
-    latest = (changes.groupBy("path")
-              .agg(F.max_by(F.struct(*[c for c in CATALOG_COLUMNS if c != "path"], "deleted"), "published_at")
-                   .alias("w"))
-              .select("path", "w.*"))
-    kept = base.join(latest.select("path"), "path", "left_anti")
-    return kept.unionByName(latest.filter(~F.col("deleted")).select(*CATALOG_COLUMNS))
+    """The catalog as of its last change."""
+    rows = read_or_empty(spark, catalog_path(store_dir), STORED_CATALOG_SCHEMA)
+    last = F.max_by(F.struct(*[c for c in CATALOG_COLUMNS if c != "path"], "deleted"), "published_at").alias("last")
+    return rows.groupBy("path").agg(last).select("path", "last.*").filter(~F.col("deleted")).select(*CATALOG_COLUMNS)
 
 
 def publish_catalog(spark: SparkSession, store_dir: str, upserts: DataFrame,
                     deletes: DataFrame | None = None) -> None:
     """Record catalog changes: upserted rows replace their path whole; deleted paths are removed.
 
-    The changes are appended to the catalog log with one publish time, so
-    the cost follows the change, not the catalog.  A path both upserted and
-    deleted in one call is deleted; of several upserts of one path the one
-    updated last counts.  ``compact_catalog`` folds the log when called.
+    A path both upserted and deleted in one call is deleted; of several
+    upserts of one path the one updated last counts.
     """
     others = ["updated_at", *[c for c in CATALOG_COLUMNS if c not in ("path", "updated_at")]]
     latest = upserts.groupBy("path").agg(F.max(F.struct(*others)).alias("last"))
     rows = latest.select("path", "last.*").select(*CATALOG_COLUMNS).withColumn("deleted", F.lit(False))
     if deletes is not None:
         gone = deletes.select("path").distinct()
-        tombstones = gone.select("path", *[F.lit(None).cast(f.dataType).alias(f.name)
-                                           for f in CATALOG_SCHEMA.fields if f.name != "path"],
-                                 F.lit(True).alias("deleted"))
-        rows = rows.join(gone, "path", "left_anti").unionByName(tombstones)
+        marked = gone.select("path", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields if f.name != "path"],
+                             F.lit(True).alias("deleted"))
+        rows = rows.join(gone, "path", "left_anti").unionByName(marked)
     stamped = (rows.withColumn("published_at", F.current_timestamp())
-               .withColumn("log_date", F.to_date("published_at")))
-    stamped.write.mode("append").partitionBy("log_date").parquet(catalog_log_path(store_dir))
-
-
-def compact_catalog(spark: SparkSession, store_dir: str) -> None:
-    """Fold the pending catalog changes into a new base version named by the last change's time.
-
-    Nothing is deleted: later reads skip the folded part of the log by that
-    time.  Assumes one writer per store, like every store write.
-    """
-    _, version = _catalog_base(spark, store_dir)
-    last = _pending_changes(spark, store_dir, version).agg(
-        F.date_format(F.max("published_at"), VERSION_FORMAT)).first()[0]
-    if last is not None:
-        write_version(read_catalog(spark, store_dir), catalog_path(store_dir), last)
+               .withColumn("publish_date", F.to_date("published_at")))
+    stamped.write.mode("append").partitionBy("publish_date").parquet(catalog_path(store_dir))
 
 
 def snapshot_catalog_rows(index: DataFrame, updated_at=None, storage_format: str = "parquet",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketframe.operators import compaction as cmp
+from marketframe.operators.day_files import read_day_files
 from marketframe.plans.options import STORED_SNAPSHOTS_CTE
 from marketframe.operators.store import publish_catalog
 from marketframe.session import new_work_dir, use_job_settings
@@ -81,7 +82,8 @@ def compact_option_days(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or new_work_dir(spark, "compacted")
     catalog = cmp.compact_option_days(spark, _quotes(spark, tables_dir), out, mixed_layouts=mixed_layouts)
     publish_catalog(spark, out, catalog)
-    return spark.read.parquet(f"{out}/parquet").select(*COMPACTED_DAY_COLUMNS)
+    written = catalog.select(F.concat(F.lit(f"{out}/"), "path").alias("absolute_path")).where("absolute_path like '%.parquet'")
+    return read_day_files(written, cmp.COMPACTED_SCHEMA).select(*COMPACTED_DAY_COLUMNS)
 
 
 EXPORT_COMPACTED_OPTIONS_SQL = rf"""

@@ -149,8 +149,8 @@ def test_chains_load_from_compacted_days_when_raw_is_gone(spark):
         (T0, "A", 1.0), (T1, "B", 2.0), (T1, "B", 2.0)]
 
 
-def test_catalog_log_overlays_changes_and_compacts(spark, tmp_path):
-    from marketframe.operators.store import compact_catalog, publish_catalog
+def test_catalog_keeps_the_latest_row_of_each_path(spark, tmp_path):
+    from marketframe.operators.store import publish_catalog
 
     store = str(tmp_path / "store")
     at = dt.datetime(2026, 4, 1)
@@ -160,25 +160,17 @@ def test_catalog_log_overlays_changes_and_compacts(spark, tmp_path):
     expected = {"b": (None, 21, "s3://x/b")}
     got = {r["path"]: (r["row_count"], r["file_size"], r["remote_uri"]) for r in read_catalog(spark, store).collect()}
     assert got == expected
-    compact_catalog(spark, store)
-    compact_catalog(spark, store)
-    got = {r["path"]: (r["row_count"], r["file_size"], r["remote_uri"]) for r in read_catalog(spark, store).collect()}
-    assert got == expected
-    # a change after compaction overlays the new base until it is folded in
+    # a deleted path can come back
     publish_catalog(spark, store, _catalog(spark, [("a", None, 5, 50, at)]))
-    compact_catalog(spark, store)
     got = {r["path"]: (r["row_count"], r["file_size"], r["remote_uri"]) for r in read_catalog(spark, store).collect()}
     assert got == {**expected, "a": (5, 50, None)}
 
 
-def test_catalog_delete_of_a_base_row(spark, tmp_path):
-    from marketframe.operators.store import compact_catalog, publish_catalog
+def test_catalog_delete_of_an_earlier_row(spark, tmp_path):
+    from marketframe.operators.store import publish_catalog
 
     store = str(tmp_path / "store")
     at = dt.datetime(2026, 4, 1)
     publish_catalog(spark, store, _catalog(spark, [("a", None, 1, 10, at), ("b", None, 2, 20, at)]))
-    compact_catalog(spark, store)
     publish_catalog(spark, store, _catalog(spark, []), deletes=spark.createDataFrame([("b",)], "path string"))
     assert sorted(r["path"] for r in read_catalog(spark, store).collect()) == ["a"]
-    compact_catalog(spark, store)
-    assert sorted(r["path"] for r in read_catalog(spark, store).collect()) == ["a"]
