@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketframe.functions.paths import snapshot_path
 from marketframe.functions.symbols import blank_to_null, canonical_ticker, storage_token
-from marketframe.operators.store import (publish_catalog, read_catalog, record_run_events, snapshot_catalog_rows,
-                                         write_snapshots)
+from marketframe.operators.store import (KEY, STORE_PARTITIONS, STORED_SCHEMA, publish_catalog, quotes_path, read_catalog,
+                                         record_run_events, snapshot_catalog_rows, write_snapshots)
 from marketframe.sources import payloads as pl
 from marketframe.sources import vendor as vnd
+from marketframe.sources.tables import read_touched
 
 
 def chain_run_events(payloads: DataFrame) -> DataFrame:
@@ -45,14 +46,14 @@ def chain_run_events(payloads: DataFrame) -> DataFrame:
     return start.unionByName(finish).drop("_failed", "_error", "_output")
 
 
-def reply_snapshots(payloads: DataFrame, universe: DataFrame | None = None) -> DataFrame:
+def served_snapshots(payloads: DataFrame, universe: DataFrame | None = None) -> DataFrame:
     """The snapshot every successful chain reply gives, empty ones included: one row per ``path``.
 
     A reply serves each ``universe`` entry of its provider and symbol, for the
     entry's option root; without such an entry (or a universe), its own root.
     Contracts of other roots aren't counted; without a root all are.  Of
     several snapshots with one path the one fetched last counts, then the
-    greater ``payload_id`` and ``ordinal``.
+    greater ``payload_id`` and ``ordinal``.  ``payload_id`` and ``root`` tell where its contracts are.
     """
     replies = pl.distinct_payloads(payloads).withColumn("_v", pl.parsed()).filter(~pl.chain_reply_failed(F.col("_v")))
     replies = replies.select("payload_id", "provider_name", "symbol", "option_root", "expiration_date", "fetched_at",
@@ -72,12 +73,77 @@ def reply_snapshots(payloads: DataFrame, universe: DataFrame | None = None) -> D
     observed = F.date_trunc("second", "fetched_at")
     rows = served.select(F.struct("fetched_at", "payload_id", "ordinal").alias("turn"), "provider_name",
                          storage_token(F.coalesce(root, F.col("symbol"))).alias("ticker"), "expiration_date",
-                         observed.alias("observed_at"), contracts.cast("long").alias("row_count"))
+                         observed.alias("observed_at"), contracts.cast("long").alias("row_count"), "payload_id", root.alias("root"))
     rows = rows.withColumn("path", snapshot_path("provider_name", "ticker", "expiration_date", "observed_at"))
-    kept = ["provider_name", "ticker", "expiration_date", "observed_at", "row_count"]
+    kept = ["provider_name", "ticker", "expiration_date", "observed_at", "row_count", "payload_id", "root"]
     return rows.groupBy("path").agg(F.max_by(F.struct(*kept), "turn").alias("w")).select("path", "w.*")
 
 
+def reply_snapshots(payloads: DataFrame, universe: DataFrame | None = None) -> DataFrame:
+    """The catalog entries of ``served_snapshots``."""
+    return served_snapshots(payloads, universe).drop("payload_id", "root")
+
+
+def collect_universe_chains(spark: SparkSession, store_dir: str, payloads: DataFrame, universe: DataFrame) -> DataFrame:
+    """Store the snapshot that chain replies give each universe entry, empty ones too, so every cataloged path exists.
+
+    Every reply is logged as success, with the paths it serves one to a line, or
+    as failed.  Returns the catalog rows of the snapshots.
+    """
+    served = served_snapshots(payloads, universe).persist()
+    try:
+        contracts = pl.chain_snapshot_rows(pl.ingest_chain_payloads(payloads.withColumn("option_root", F.lit(None).cast("string"))))
+        key = served.select("payload_id", "root", F.col("ticker").alias("option_root"), F.col("observed_at").alias("sampled_at_utc"),
+                            "row_count", "provider_name", "expiration_date")
+        own = F.col("root").isNull() | (F.upper("root") == F.upper("contract_root"))
+        full = (contracts.drop("provider_name", "option_root", "expiration_date", "sampled_at_utc")
+                .join(key.drop("row_count"), "payload_id").filter(own).drop("root", "contract_root"))
+        empty = key.filter("row_count = 0").select("payload_id", "provider_name", "option_root", "expiration_date", "sampled_at_utc",
+                                                   F.lit(True).alias("no_contracts"))
+        fetched = payloads.select("payload_id", "fetched_at").dropDuplicates(["payload_id"])
+        write_snapshots(spark, store_dir, full.unionByName(empty.join(fetched, "payload_id"), allowMissingColumns=True), mode="replace")
+        paths = served.groupBy(F.col("payload_id").alias("run_id")).agg(F.array_join(F.array_sort(F.collect_set("path")), "\n").alias("_paths"))
+        events = chain_run_events(payloads)
+        logged = events.join(paths, "run_id", "left").withColumn("output_path", F.when(F.col("status") == "success", F.col("_paths")))
+        record_run_events(spark, store_dir, logged.select(*events.columns))
+        return read_catalog(spark, store_dir).join(served.select("path").distinct().checkpoint(), "path", "left_semi")
+    finally:
+        served.unpersist()
+
+
+def newest_replies(spark: SparkSession, store_dir: str, payloads: DataFrame) -> DataFrame:
+    """The successful replies that are the latest of their snapshot key, in ``payloads`` and in the store.
+
+    Latest by fetch time, then ``payload_id``; a stored reply sent again is still the latest.
+    """
+    replies = pl.distinct_payloads(payloads).withColumn("_v", pl.parsed()).filter(~pl.chain_reply_failed(F.col("_v")))
+    keyed = replies.select("provider_name", pl.requested_root(F.col("option_root"), F.col("symbol")).alias("option_root"), "expiration_date",
+                           F.date_trunc("second", "fetched_at").alias("sampled_at_utc"), F.struct("fetched_at", "payload_id").alias("turn"))
+    newest = keyed.groupBy(*KEY).agg(F.max("turn").alias("turn"))
+    days = newest.withColumn("sample_date", F.to_date("sampled_at_utc"))
+    stored = (read_touched(spark, quotes_path(store_dir), STORED_SCHEMA, STORE_PARTITIONS, days)
+              .groupBy(*KEY).agg(F.max(F.struct("fetched_at", "payload_id")).alias("stored")))
+    kept = newest.join(stored, KEY, "left").filter(F.col("stored").isNull() | (F.col("turn") >= F.col("stored")))
+    return payloads.join(kept.select("turn.payload_id"), "payload_id", "left_semi").select(*payloads.columns)
+
+
+def store_newest_replies(spark: SparkSession, store_dir: str, payloads: DataFrame) -> None:
+    """Store one reply per snapshot key, whole, even without contracts, and log every reply.
+
+    The result is the same whatever the order and batching of the replies.
+    """
+    newest = newest_replies(spark, store_dir, payloads).persist()
+    try:
+        rows = pl.chain_snapshot_rows(pl.ingest_chain_payloads(newest)).drop("contract_root")
+        empty = pl.distinct_payloads(newest).join(rows.select("payload_id").distinct(), "payload_id", "left_anti").select(
+            "payload_id", "provider_name", pl.requested_root(F.col("option_root"), F.col("symbol")).alias("option_root"), "expiration_date",
+            F.date_trunc("second", "fetched_at").alias("sampled_at_utc"), "fetched_at", F.lit(True).alias("no_contracts"))
+        write_snapshots(spark, store_dir, rows.unionByName(empty, allowMissingColumns=True), mode="replace")
+        record_run_events(spark, store_dir, chain_run_events(payloads))
+    finally:
+        newest.unpersist()
+
+
 def catalog_empty_snapshots(spark: SparkSession, store_dir: str, payloads: DataFrame) -> None:
     """Give every successful reply without contracts a catalog row of 0 rows, unless its path is known.
 

@@ -34,6 +34,8 @@ STORED_SCHEMA = T.StructType(
     [T.StructField("expiration_date", T.DateType()), T.StructField("sampled_at_utc", T.TimestampType()),
      T.StructField("fetched_at", T.TimestampType())]
     + [T.StructField(n, t) for n, t in OPTION_CONTRACT_FIELDS]
+    # the reply a snapshot came from, and the mark of the single row that stands for a snapshot without contracts
+    + [T.StructField("payload_id", T.LongType()), T.StructField("no_contracts", T.BooleanType())]
     + [T.StructField(c, T.StringType()) for c in ("provider_name", "option_root")]
     + [T.StructField("sample_date", T.DateType())])
 STORED_COLUMNS = STORED_SCHEMA.fieldNames()
@@ -59,8 +61,9 @@ def run_events_path(store_dir: str) -> str:
 
 
 def read_snapshots(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Stored snapshot rows; filters on the partition columns prune folders."""
-    return read_or_empty(spark, quotes_path(store_dir), STORED_SCHEMA)
+    """Stored snapshot rows; filters on the partition columns prune folders.  Empty snapshots have none."""
+    rows = read_or_empty(spark, quotes_path(store_dir), STORED_SCHEMA)
+    return rows.filter(F.col("no_contracts").isNull()).drop("payload_id", "no_contracts")
 
 
 def as_stored_rows(rows: DataFrame, fetched_at=None) -> DataFrame:
@@ -143,7 +146,8 @@ def write_snapshots(spark: SparkSession, store_dir: str, rows: DataFrame, mode:
 
     ``mode="error"`` refuses the whole write when any incoming key is already
     stored, before anything is published; ``"force"`` and ``"replace"``
-    replace such snapshots whole.  Rows of untouched keys stay.  Each written
+    replace such snapshots whole.  Rows of untouched keys stay.  A row with
+    ``no_contracts`` stores its key as an empty snapshot.  Each written
     snapshot gets a catalog row.  The report is computed and saved before
     the store changes, so it describes this write.
     """
@@ -152,7 +156,7 @@ def write_snapshots(spark: SparkSession, store_dir: str, rows: DataFrame, mode:
     shared_dir(spark)
     incoming = as_stored_rows(rows, fetched_at).persist()
     try:
-        index = incoming.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_written"))
+        index = incoming.groupBy(*KEY).agg(F.count_if(F.col("no_contracts").isNull()).alias("rows_written"))
         stored_keys = (read_touched(spark, quotes_path(store_dir), STORED_SCHEMA, STORE_PARTITIONS, incoming)
                        .select(*KEY).distinct().withColumn("_stored", F.lit(True)))
         report = (index.join(stored_keys, KEY, "left")

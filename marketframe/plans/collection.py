@@ -6,7 +6,7 @@ not given) and returns the stored snapshot rows as read back from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketframe.operators import collection as col
 from marketframe.operators.store import read_snapshots
@@ -99,8 +99,9 @@ QUALIFY row_number() OVER (PARTITION BY provider_name, ticker, expiration_date,
 """
 
 
-def catalog_chain_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalog entry of every snapshot that landed chain replies give the configured universe, empty ones too."""
+def catalog_chain_replies(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store and catalog every snapshot that landed chain replies give the configured universe, empty ones too."""
     use_job_settings(spark)
-    return col.reply_snapshots(read_table(spark, tables_dir, "chain_payloads"),
-                               read_table(spark, tables_dir, "universe"))
+    rows = col.collect_universe_chains(spark, store_dir or new_work_dir(spark, "option-store"), read_table(spark, tables_dir, "chain_payloads"),
+                                       read_table(spark, tables_dir, "universe"))
+    return rows.select("path", "provider_name", "ticker", "expiration_date", F.col("first_observed_at").alias("observed_at"), "row_count")

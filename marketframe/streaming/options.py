@@ -1,9 +1,9 @@
 """Option-chain streams: storing in-session chain replies, and thinning snapshots to one per bucket.
 
 ``start_option_snapshots``
-    Keeps chain replies fetched inside the trading session and stores their
-    contracts exactly as the batch collection does: each snapshot key is
-    replaced whole, so a replayed reply changes nothing, and every reply
+    Keeps chain replies fetched inside the trading session.  Of the replies of
+    one snapshot key the latest is stored, whole, also when it has no
+    contracts, so order, batching and replays change nothing.  Every reply
     gets a start and a finish event in the run log (a failed reply is
     logged failed; the others go on).
 ``start_sampled_chains``
@@ -60,7 +60,7 @@ def start_option_snapshots(replies: DataFrame, store_dir: str, checkpoint_dir: s
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                col.collect_option_chains(spark, store_dir, batch)
+                col.store_newest_replies(spark, store_dir, batch)
         finally:
             batch.unpersist()
 

@@ -3,10 +3,13 @@
 import datetime as dt
 import json
 
+import pytest
+
 from marketframe.operators import candle_store as cs
 from marketframe.operators import options as opt
+from marketframe.operators.store import read_catalog, read_run_events, read_snapshots
 from marketframe.sources.payloads import ingest_bar_payloads
-from marketframe.streaming import start_candle_upserts, start_sampled_chains
+from marketframe.streaming import start_candle_upserts, start_option_snapshots, start_sampled_chains
 from marketframe.streaming.options import read_sampled
 
 PAYLOAD_SCHEMA = ("payload_id long, provider_name string, adapter string, symbol string, frequency string, "
@@ -92,3 +95,28 @@ def test_sampled_chain_stream_joins_a_write_split_over_batches(spark, tmp_path):
         _land(spark, half, QUOTE_SCHEMA, f"{landing}/{i:03d}")
         _consume(spark, QUOTE_SCHEMA, landing, lambda stream: start_sampled_chains(stream, store, ckpt, "5min"))
     assert sorted(r["symbol"] for r in read_sampled(spark, store).collect()) == ["A", "B"]
+
+
+CHAIN_SCHEMA = ("payload_id long, provider_name string, symbol string, option_root string, expiration_date date, fetched_at timestamp, payload string")
+
+
+def _chain(payload_id, micros, *symbols, status="SUCCESS"):
+    """A made-up chain reply fetched within the second 15:00:10."""
+    contracts = [{"putCall": "CALL", "symbol": s, "optionRoot": "SPXW", "strikePrice": 1.0} for s in symbols]
+    chain = {"status": status, "underlyingPrice": 5.0, "callExpDateMap": {"2026-03-20:18": {"1.0": contracts}} if symbols else {}}
+    return (payload_id, "schwab", "$SPX", "SPXW", dt.date(2026, 3, 20), dt.datetime(2026, 3, 2, 15, 0, 10, micros), json.dumps(chain))
+
+
+@pytest.mark.parametrize("batches, later", [
+    ([[0, 1]], _chain(1, 500, "NEW")), ([[0], [1]], _chain(1, 500, "NEW")), ([[1], [0]], _chain(9, 100, "NEW")), ([[0], [1]], _chain(1, 500))])
+def test_chain_stream_keeps_the_latest_reply_of_a_snapshot(spark, tmp_path, batches, later):
+    store, landing, ckpt = (str(tmp_path / n) for n in ("store", "landing", "ckpt"))
+    replies = [_chain(5, 100, "OLD", "OLD2"), later]
+    for i, batch in enumerate(batches):
+        _land(spark, [*[replies[k] for k in batch], _chain(20 + i, 900, "BAD", status="FAILED")], CHAIN_SCHEMA, f"{landing}/{i:03d}")
+        _consume(spark, CHAIN_SCHEMA, landing, lambda stream: start_option_snapshots(stream, store, ckpt))
+    expected = ["NEW"] if "NEW" in later[-1] else []
+    assert [r.symbol for r in read_snapshots(spark, store).collect()] == expected
+    assert [(r.path, r.row_count) for r in read_catalog(spark, store).collect()] == [
+        ("options/schwab/2026/03/02/SPXW_exp2026-03-20_2026-03-02_15-00-10.csv", len(expected))]
+    assert read_run_events(spark, store).where("status = 'failed'").count() == len(batches)
