@@ -7,7 +7,7 @@ import pytest
 
 from marketframe.operators import candle_store as cs
 from marketframe.operators import options as opt
-from marketframe.operators.store import read_catalog, read_run_events, read_snapshots
+from marketframe.operators.store import publish_catalog, read_catalog, read_run_events, read_snapshots
 from marketframe.sources.payloads import ingest_bar_payloads
 from marketframe.streaming import start_candle_upserts, start_option_snapshots, start_sampled_chains
 from marketframe.streaming.options import read_sampled
@@ -120,3 +120,20 @@ def test_chain_stream_keeps_the_latest_reply_of_a_snapshot(spark, tmp_path, batc
     assert [(r.path, r.row_count) for r in read_catalog(spark, store).collect()] == [
         ("options/schwab/2026/03/02/SPXW_exp2026-03-20_2026-03-02_15-00-10.csv", len(expected))]
     assert read_run_events(spark, store).where("status = 'failed'").count() == len(batches)
+
+
+def test_a_new_bar_reads_one_month(spark, tmp_path):
+    store = str(tmp_path / "store")
+
+    def bars(*times):
+        rows = [(i, "p", "SPX", "1min", t, 1.0, 1.0, 1.0, 1.0, 1, t) for i, t in enumerate(times)]
+        return cs.landed_bars(spark.createDataFrame(rows, "arrival_seq long, provider_name string, ticker string, frequency string, datetime_utc timestamp, "
+                                                          "open double, high double, low double, close double, volume long, fetched_at timestamp"))
+
+    publish_catalog(spark, store, cs.refresh_candle_store(spark, store, bars(dt.datetime(2026, 1, 5, 15), dt.datetime(2026, 2, 5, 15))))
+    for part in (tmp_path / "store/candles/provider_name=p/frequency=1min/month=2026-01-01").glob("*.parquet"):
+        part.write_bytes(b"unreadable")  # made unreadable on purpose: a batch for February must not open it
+    new = dt.datetime(2026, 2, 6, 15)
+    publish_catalog(spark, store, cs.refresh_candle_store(spark, store, bars(new)))
+    row = read_catalog(spark, store).first()
+    assert (row.row_count, row.first_observed_at, row.last_observed_at) == (3, dt.datetime(2026, 1, 5, 15), new)
