@@ -4,11 +4,13 @@ Texts become unit TF-IDF vectors of hashed byte trigrams, blanks included, so
 that short function words and word ends count.  Each language has several
 centroids, found by spherical k-means on a bounded sample of its labelled
 texts.  The language of the closest centroid by cosine wins; a text too far
-from all centroids is marked as not known.  Trigram document frequencies come
-from the whole corpus.
+from all centroids is marked as not known.  Everything is learned from the
+labelled texts, trigram document frequencies included, so no text's own content
+changes what is predicted for others.
 
 Null texts and texts without a letter get ``und`` and score 0.  Rows without a
-label teach nothing.
+label teach nothing.  Each row is judged by itself, repeated rows and very long
+texts too; columns of the results replace input columns of the same names.
 """
 
 from __future__ import annotations
@@ -79,8 +81,8 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
     return centres
 
 
-def fit_idf(texts: DataFrame, text: str = "text") -> np.ndarray:
-    """Inverse document frequency of every trigram bucket over all texts."""
+def fit_idf(labelled: DataFrame, text: str = "text") -> np.ndarray:
+    """Inverse document frequency of every trigram bucket over all labelled texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, found = 0, np.zeros(DIMENSIONS, np.int64)
         for batch in batches:
@@ -89,7 +91,7 @@ def fit_idf(texts: DataFrame, text: str = "text") -> np.ndarray:
                 found += (counts > 0).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, DIMENSIONS)), pa.array(np.r_[total, found])], names=["bucket", "n"])
 
-    rows = texts.select(text).mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect()
+    rows = labelled.select(text).mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect()
     found = np.zeros(DIMENSIONS + 1)
     for bucket, n in rows:
         found[bucket] = n
@@ -124,7 +126,8 @@ def fit_centroids(labelled: DataFrame, idf: np.ndarray, doc_id: str = "doc_id",
 
 def identify_languages(texts: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Add ``lang_pred``, ``score`` from 0 to 1, and ``known``: whether the closest centroid is near enough to trust."""
-    idf = fit_idf(texts, text)
+    labelled = labelled.where(F.col(lang).isNotNull())
+    idf = fit_idf(labelled, text)
     languages, centroids = fit_centroids(labelled, idf, doc_id, text, lang)
     model = texts.sparkSession.sparkContext.broadcast((languages, centroids, idf))
 
