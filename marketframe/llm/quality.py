@@ -49,9 +49,9 @@ def text_statistics(texts: DataFrame, text: str = "text") -> DataFrame:
     """Add the statistics that the rules look at.
 
     ``n_repeat_words`` counts the words covered by three-word windows that the
-    text holds at least twice.  Windows are sorted with their positions inside
-    one array of integers per text, so the cost stays close to linear for very
-    long texts.
+    text holds at least twice.  Windows are sorted by their whole hash and their
+    position inside one array per text, so the cost stays close to linear for
+    very long texts.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     df = texts.drop(*MODEL_STATISTICS)
@@ -63,17 +63,14 @@ def text_statistics(texts: DataFrame, text: str = "text") -> DataFrame:
         F.slice("__hashes", F.lit(3), F.size("__hashes") - 2),
         lambda ab, c: F.xxhash64(ab, c)))
     df = df.withColumn("__windows", windows)
-    # Each entry holds a window's position in as many low bits as the text needs, and its hash above them.
-    df = df.withColumn("__bits", F.ceil(F.log2(F.size("__windows") + 2)).cast("int"))
-    keyed = F.sort_array(F.transform("__windows", lambda h, i: F.call_function("shiftleft", h, F.col("__bits")).bitwiseOR(i.cast("bigint"))))
+    keyed = F.sort_array(F.transform("__windows", lambda h, i: F.struct(h.alias("key"), i.cast("bigint").alias("at"))))
     df = df.withColumn("__sorted", F.when(F.size(F.array_distinct("__windows")) == F.size("__windows"),
-                                          F.array().cast("array<bigint>")).otherwise(keyed))
+                                          F.array().cast("array<struct<key:bigint,at:bigint>>")).otherwise(keyed))
     n = F.size("__sorted")
-    key = F.transform("__sorted", lambda k: F.call_function("shiftright", k, F.col("__bits")))
-    df = df.withColumn("__keys", key)
+    df = df.withColumn("__keys", F.col("__sorted.key"))
     repeated = F.sort_array(F.filter(F.transform("__sorted", lambda k, i: F.when(
         ((i > 0) & (F.get("__keys", i - 1) == F.get("__keys", i))) | ((i < n - 1) & (F.get("__keys", i + 1) == F.get("__keys", i))),
-        k - F.call_function("shiftleft", F.get("__keys", i), F.col("__bits")))), lambda p: p.isNotNull()))
+        k["at"])), lambda p: p.isNotNull()))
     df = df.withColumn("__at", repeated)
     covered = F.when(F.size("__at") == 0, F.lit(0)).otherwise(3 + F.aggregate(
         F.zip_with(F.slice("__at", F.lit(2), F.greatest(F.size("__at") - 1, F.lit(0))),
