@@ -76,11 +76,10 @@ class _Group:
 
 def _deal(group: int, shares: int, hashes: np.ndarray, *more: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Send sorted hashes and what belongs to them to the shares of the hash space."""
-    share = (hashes >> np.uint64(40)).astype(np.int64) * shares >> 24
-    cuts = np.searchsorted(share, np.arange(shares + 1))
-    filled = np.flatnonzero(np.diff(cuts))
-    payloads = [b"".join(part[cuts[s]: cuts[s + 1]].tobytes() for part in (hashes, *more)) for s in filled]
-    yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([group] * len(filled), pa.int64()), pa.array(payloads, pa.binary())],
+    share = (hashes >> np.uint64(32)).astype(np.int64) * shares >> 32
+    starts = np.flatnonzero(np.r_[True, share[1:] != share[:-1]][: len(share)])
+    payloads = [b"".join(part[s:e].tobytes() for part in (hashes, *more)) for s, e in zip(starts, np.r_[starts[1:], len(share)])]
+    yield pa.RecordBatch.from_arrays([pa.array(share[starts], pa.int32()), pa.array([group] * len(starts), pa.int64()), pa.array(payloads, pa.binary())],
                                      names=["share", "grp", "payload"])
 
 
@@ -126,7 +125,7 @@ def mark_repeats(texts: DataFrame, apply, schema: StructType | str, doc_id: str
         raise ValueError(f"length must be at least {PERIOD + 2} words")
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_groups = max(1, -(-size // GROUP_BYTES))
-    shares = max(1, min(n_groups, 1 << 16))
+    shares = min(n_groups, (1 << 31) - 1)  # a share of the hash space stays as small as a group, however large the corpus
     rank = F.col(doc_id).cast("long")
     dealt = texts.withColumns({"__order": F.coalesce(rank, F.lit(-(1 << 63))), "__text": F.coalesce(F.col(text), F.lit("")),
                                "__group": F.pmod(F.xxhash64(F.col(doc_id)), F.lit(n_groups))}).repartition("__group")
