@@ -111,7 +111,7 @@ def build_rules() -> list[Rule]:
     rules = []
 
     def add(label: str, keyword: str, pattern: str, weight: float) -> None:
-        rules.append(Rule(label, keyword, re.compile(pattern.replace(" ", r"[\s*#/]+").encode()), weight))
+        rules.append(Rule(label, keyword, re.compile(pattern.replace(" ?", r"[\s*#/]*").replace(" ", r"[\s*#/]+").encode()), weight))
 
     for label, (_, _, spdx) in LICENSES.items():
         add(label, "spdx", rf"spdx-license-identifier:\s*(?:{spdx})(?![\w.-])", 1.0)
@@ -151,18 +151,36 @@ class Scanner:
         if not any(hint in text for hint in self._hints):
             return []
         active = sorted({i for _, which in self._gate.iter(text.decode("latin-1")) for i in which})
-        kept: list[Detection] = []
-        for i in active:
+        found = [(*match.span(), i) for i in active for match in self.rules[i].pattern.finditer(text)]
+        kept, reached = [], {}
+        for start, end, i in uncontained(found):
             rule = self.rules[i]
-            for found in rule.pattern.finditer(text):
-                start, end = found.span()
-                if not any(k.start <= start and end <= k.end for k in kept):
-                    kept.append(Detection(rule.label, start, end, rule.weight))
-        # A longer span of lower priority replaces what it contains only if both name the same license.
-        kept = [d for d in kept if not any(o is not d and o.label == d.label and o.start <= d.start and d.end <= o.end for o in kept)]
+            # A longer span of lower priority replaces what it contains only if both name the same license.
+            if end > reached.get(rule.label, -1):
+                reached[rule.label] = end
+                kept.append(Detection(rule.label, start, end, rule.weight))
         return sorted(kept, key=lambda d: (d.start, d.end))
 
 
+def uncontained(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans (start, end, priority) that no span of a smaller priority number contains, longest first from each start.
+
+    Spans pass by start.  A tree over their ends tells the best priority among those that passed and end no earlier.
+    """
+    ends = {end: i for i, end in enumerate(sorted({end for _, end, _ in spans}, reverse=True), 1)}
+    best, out = [len(spans) and max(p for *_, p in spans) + 1] * (len(ends) + 1), []
+    for start, end, priority in sorted(spans, key=lambda s: (s[0], -s[1], s[2])):
+        at, least = ends[end], best[0]
+        while at:
+            least, at = min(least, best[at]), at & (at - 1)
+        if least >= priority:
+            out.append((start, end, priority))
+            at = ends[end]
+            while at < len(best):
+                best[at], at = min(best[at], priority), at + (at & -at)
+    return out
+
+
 def shortest_cover(keywords: list[str]) -> list[bytes]:
     """Few short strings such that every keyword contains one of them."""
     stems = ["licen", "spdx"]

@@ -134,3 +134,30 @@ def test_languages(spark):
 def test_odd_and_empty_tables(spark, odd_documents, job):
     assert job(odd_documents).count() == odd_documents.count()
     assert job(odd_documents.where("false")).count() == 0
+
+
+def test_held_out_texts_teach_nothing_about_languages(spark):
+    rows = [(i, _prose(i, 40, words.split()), lang) for lang, words in (("en", "the and of with from that this"), ("de", "der und nicht mit dass wurde"))
+            for i in range(100 * (lang == "de"), 100 * (lang == "de") + 50)]
+    got = []
+    for changed in ("der und nicht", "zzz qqq xxx " * 500):
+        documents = spark.createDataFrame([*rows, (900, changed, "de")], "doc_id long, text string, lang string")
+        found = language.identify_languages(documents, documents.where("doc_id != 900")).where("doc_id != 900")
+        got.append(sorted((r.doc_id, r.lang_pred, r.score) for r in found.collect()))
+    assert got[0] == got[1]
+
+
+def test_version_forms_and_many_license_mentions():
+    scanner = licenses.Scanner()
+    for name in ("apache license v2.0", "apache license 2.0", "apache license, version 2.0", "apache license v. 2.0"):
+        assert [(d.label, d.end, d.weight) for d in scanner.detect(name.encode())] == [("apache", len(name), 0.85)]
+    many = scanner.detect(b"all rights reserved. " * 100_000)
+    assert len(many) == 100_000 and all(a.end <= b.start for a, b in zip(many, many[1:]))
+
+
+def test_contained_spans_equal_a_plain_comparison():
+    rng = random.Random(2)
+    for _ in range(300):
+        spans = list({(s, s + rng.randrange(1, 9), rng.randrange(6)) for s in (rng.randrange(12) for _ in range(rng.randrange(9)))})
+        plain = {a for a in spans if not any(b[2] < a[2] and b[0] <= a[0] and a[1] <= b[1] for b in spans)}
+        assert set(licenses.uncontained(spans)) == plain
