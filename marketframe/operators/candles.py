@@ -199,3 +199,36 @@ def universe_requests(universe: DataFrame) -> DataFrame:
     return (universe.select("ordinal", "provider_name", "symbol", F.explode("frequencies").alias("frequency"))
             .select("ordinal", "provider_name", "symbol", canonical_ticker("symbol").alias("ticker"),
                     frequency_label("frequency").alias("frequency")))
+
+
+ROLLED_FREQUENCIES = {"5min": 5, "10min": 10, "15min": 15, "30min": 30}
+
+
+def roll_up_candles(bars: DataFrame, timezone: str = "America/Chicago") -> DataFrame:
+    """Candles of 5, 10, 15 and 30 minutes and of local days from the stored 1-minute bars.
+
+    Minute bars are added up to 5 minutes first; all longer periods start from
+    those.  ``open`` and ``close`` come from the first and last bar that have one, and ``bars`` counts the minute bars.
+    """
+    series = ["provider_name", "ticker"]
+    minutes = stored_bars(bars.filter(frequency_label("frequency", strict=False) == "1min"))
+
+    def start_of(width: int) -> F.Column:
+        micros = F.unix_micros("datetime_utc")
+        return F.timestamp_micros(micros - F.pmod(micros, F.lit(width * 60_000_000)))
+
+    def timed(c: str) -> F.Column:
+        return F.when(F.col(c).isNotNull(), F.struct(F.col("datetime_utc").alias("at"), F.col(c).alias("price")))
+
+    fives = minutes.groupBy(*series, start_of(5).alias("datetime_utc")).agg(
+        F.min(timed("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"), F.max(timed("close")).alias("close"),
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars"))
+    # A UTC offset is a whole number of 5 minutes, so no 5-minute period spans two local days.
+    midnight = F.to_utc_timestamp(F.date_trunc("day", F.from_utc_timestamp("datetime_utc", timezone)), timezone)
+    periods = F.explode(F.array(*[F.struct(F.lit(name).alias("frequency"), start_of(width).alias("start")) for name, width in ROLLED_FREQUENCIES.items()],
+                                F.struct(F.lit("day").alias("frequency"), midnight.alias("start"))))
+    rolled = fives.select("*", periods.alias("period")).groupBy(*series, "period").agg(
+        F.min("open").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"), F.max("close").alias("close"),
+        F.sum("volume").alias("volume"), F.sum("bars").alias("bars"))
+    return rolled.select(*series, "period.frequency", F.col("period.start").alias("datetime_utc"), F.col("open.price").alias("open"), "high", "low",
+                         F.col("close.price").alias("close"), "volume", "bars")

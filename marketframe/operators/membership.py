@@ -200,3 +200,51 @@ def membership_timeline(memberships: DataFrame, first_month: str = "2015-01", la
         "member_count", F.sum(F.coalesce("d", F.lit(0))).over(w).cast("long"))
     as_of = F.last_day(F.make_date((F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"), F.lit(1)))
     return counted.select("index_code", as_of.alias("as_of"), "member_count")
+
+
+def members_on_dates(memberships: DataFrame, dates: DataFrame) -> DataFrame:
+    """Members of every index on each of many dates (``as_of``), as ``members_as_of`` gives them for one.
+
+    Days form a binary tree of blocks.  An interval is cut into the few largest
+    blocks that fill it, and a date lies in one block of each size, so exactly
+    one block brings each interval and each date in it together: the range
+    condition becomes an equality join.
+    """
+    dates = dates.select(F.col("as_of").cast("date").alias("as_of")).where("as_of is not null").distinct()
+    first, last = dates.agg(F.min("as_of"), F.max("as_of")).first()
+    schema = memberships.select(F.lit(None).cast("date").alias("as_of"), "index_code", "ticker", F.lit(0).cast("long").alias("member_count"))
+    if first is None:
+        return schema.where("false")
+    levels = (last - first).days.bit_length() + 1
+    start = F.greatest(F.date_diff("start_date", F.lit(first)), F.lit(0))
+    after = F.date_diff(F.least(F.coalesce("end_date", F.lit(last)), F.lit(last)), F.lit(first)) + 1
+
+    def blocks(level: int) -> list[F.Column]:
+        size = 1 << level
+        low, high = F.ceil(F.col("from") / size), F.floor(F.col("to") / size)
+        return [F.when((low < high) & (low % 2 == 1), F.struct(F.lit(level).alias("level"), low.alias("block"))),
+                F.when((low < high) & (high % 2 == 1), F.struct(F.lit(level).alias("level"), (high - 1).alias("block")))]
+
+    spans = memberships.select("index_code", "ticker", start.alias("from"), after.alias("to")).where("`from` < `to`")
+    cut = spans.select("index_code", "ticker", F.explode(F.array_distinct(F.array_compact(F.array(*[b for level in range(levels) for b in blocks(level)])))).alias("b"))
+    day = F.date_diff("as_of", F.lit(first))
+    asked = dates.select("as_of", F.explode(F.array(*[F.struct(F.lit(level).alias("level"), F.floor(day / (1 << level)).alias("block"))
+                                                      for level in range(levels)])).alias("b"))
+    members = asked.join(cut, "b").select("as_of", "index_code", "ticker").distinct()
+    counts = members.groupBy("as_of", "index_code").agg(F.count(F.lit(1)).alias("member_count"))
+    return members.join(counts, ["as_of", "index_code"]).select("as_of", "index_code", "ticker", "member_count")
+
+
+def index_change_history(memberships: DataFrame) -> DataFrame:
+    """Every date on which tickers join or leave an index, who they are, and the members it then has.
+
+    A ticker leaves on the day after its interval's end.
+    """
+    spans = memberships.filter(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+    joins = spans.select("index_code", F.col("start_date").alias("change_date"), F.col("ticker").alias("joins"), F.lit(None).cast("string").alias("leaves"))
+    leaves = spans.filter(F.col("end_date").isNotNull()).select(
+        "index_code", F.date_add("end_date", 1).alias("change_date"), F.lit(None).cast("string").alias("joins"), F.col("ticker").alias("leaves"))
+    changes = joins.unionByName(leaves).groupBy("index_code", "change_date").agg(
+        F.sort_array(F.collect_set("joins")).alias("joined"), F.sort_array(F.collect_set("leaves")).alias("departed"))
+    so_far = Window.partitionBy("index_code").orderBy("change_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.withColumn("member_count", F.sum(F.size("joined") - F.size("departed")).over(so_far).cast("long"))

@@ -62,3 +62,30 @@ def volatility_term_structure(quotes: DataFrame) -> DataFrame:
         F.col("last.sampled_at_utc").alias("sampled_at_utc"), F.col("last.atm.strike").alias("atm_strike"),
         call.alias("call_volatility"), put.alias("put_volatility"),
         ((F.coalesce(call, put) + F.coalesce(put, call)) / 2).alias("atm_volatility"))
+
+
+CONTRACT_SIZE = 100
+
+
+def gamma_exposure(quotes: DataFrame) -> DataFrame:
+    """Dollars to hedge per 1% move of the underlying, per root, UTC day and strike, calls and puts apart.
+
+    Each expiration counts with the day's last snapshot that has usable rows:
+    those with gamma, open interest, underlying price and a known contract type.
+    That snapshot is found from counts per write; only its rows are then read
+    whole, and repeated rows count once.
+    """
+    usable = (F.col("gamma").isNotNull() & F.col("open_interest").isNotNull() & F.col("underlying_price").isNotNull()
+              & F.col("contract_type").isin("CALL", "PUT"))
+    writes = quotes.groupBy(*WRITE_KEY).agg(F.count_if(usable).alias("usable"))
+    stored = writes.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "usable")).alias("w")).filter("w.usable > 0")
+    last = (stored.groupBy(*CHAIN_KEY, F.to_date("sampled_at_utc").alias("sample_date"))
+            .agg(F.max(F.struct("sampled_at_utc", "w.fetched_at")).alias("last")).select(*CHAIN_KEY, "sample_date", "last.*"))
+    rows = quotes.filter(usable).join(last.select(*WRITE_KEY), WRITE_KEY, "left_semi").distinct()
+    exposure = F.col("gamma") * F.col("open_interest") * CONTRACT_SIZE * F.col("underlying_price") * F.col("underlying_price") * 0.01
+
+    def total(kind: str) -> Column:
+        return F.sum(F.when(F.col("contract_type") == kind, exposure).otherwise(0.0)).alias(f"{kind.lower()}_exposure")
+
+    return rows.groupBy("provider_name", "option_root", F.to_date("sampled_at_utc").alias("sample_date"), "strike").agg(
+        total("CALL"), total("PUT"), F.count_distinct("expiration_date").alias("expirations"))

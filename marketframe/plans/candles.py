@@ -256,3 +256,41 @@ FROM marked WHERE NOT present GROUP BY provider_name, ticker, frequency, run
 def missing_candle_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session bars missing inside every intraday series, as ranges to fetch again."""
     return candle_gaps.missing_candle_ranges(_bars(spark, tables_dir))
+
+
+PLAN_GAP_REQUESTS_SQL = MISSING_CANDLE_RANGES_SQL.replace("WITH ", "WITH RECURSIVE ", 1).rsplit("SELECT provider_name, ticker, frequency, min", 1)[0].rstrip() + """,
+missing_days AS (SELECT provider_name, ticker, frequency, CAST(timezone('America/Chicago', datetime_utc) AS DATE) AS d, count(*) AS n,
+                CASE WHEN provider_name <> 'ibkr' THEN 1000000 WHEN mins <= 10 THEN 6 WHEN mins = 15 THEN 20 ELSE 34 END AS span
+         FROM marked WHERE NOT present GROUP BY ALL),
+requests(provider_name, ticker, frequency, span, s) AS (
+  SELECT provider_name, ticker, frequency, span, min(d) FROM missing_days GROUP BY ALL
+  UNION ALL
+  SELECT r.provider_name, r.ticker, r.frequency, r.span, min(d.d)
+  FROM requests r JOIN missing_days d USING (provider_name, ticker, frequency) WHERE d.d - r.s >= r.span GROUP BY ALL)
+SELECT provider_name, ticker, frequency, s AS start_date, max(d) AS end_date, CAST(sum(n) AS BIGINT) AS missing_bars
+FROM requests r JOIN missing_days USING (provider_name, ticker, frequency) WHERE d >= s AND d - s < r.span GROUP BY ALL
+"""
+
+
+def plan_gap_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest broker requests that fetch every missing session bar, within each broker's longest span."""
+    return candle_gaps.plan_gap_requests(_bars(spark, tables_dir))
+
+
+ROLL_UP_CANDLES_SQL = f"""
+WITH {CONFORMED_BARS_CTE},
+minutes AS (SELECT * FROM stored WHERE frequency = '1min'),
+periods AS (
+  SELECT m.*, f.frequency AS period, time_bucket(to_minutes(CAST(f.mins AS INTEGER)), datetime_utc) AS start
+  FROM minutes m, (VALUES ('5min', 5), ('10min', 10), ('15min', 15), ('30min', 30)) f(frequency, mins)
+  UNION ALL
+  SELECT *, 'day', timezone('America/Chicago', date_trunc('day', timezone('America/Chicago', datetime_utc))) FROM minutes)
+SELECT provider_name, ticker, period AS frequency, start AS datetime_utc, arg_min(open, datetime_utc) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, datetime_utc) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+FROM periods GROUP BY ALL
+"""
+
+
+def roll_up_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longer candles built from the stored 1-minute bars, for series only collected by the minute."""
+    return cdl.roll_up_candles(_bars(spark, tables_dir))

@@ -196,3 +196,21 @@ def build_index_dataset(spark: SparkSession, tables_dir: str, output_dir: str |
     write_version(aliases, f"{out}/ticker_aliases", version)
     write_version(memberships, f"{out}/index_memberships", version)
     return read_current(spark, f"{out}/index_memberships")
+
+
+INDEX_CHANGE_HISTORY_SQL = f"""
+WITH RECURSIVE {MEMBERSHIPS_CTE},
+kept AS (SELECT * FROM memberships WHERE end_date IS NULL OR end_date >= start_date),
+changes AS (SELECT index_code, start_date AS change_date, ticker AS joins, CAST(NULL AS VARCHAR) AS leaves FROM kept
+            UNION ALL SELECT index_code, end_date + 1, CAST(NULL AS VARCHAR), ticker FROM kept WHERE end_date IS NOT NULL)
+SELECT index_code, change_date, coalesce(list_sort(list(DISTINCT joins) FILTER (joins IS NOT NULL)), []) AS joined,
+       coalesce(list_sort(list(DISTINCT leaves) FILTER (leaves IS NOT NULL)), []) AS departed,
+       (SELECT count(DISTINCT ticker) FROM kept k WHERE k.index_code = c.index_code AND k.start_date <= c.change_date
+          AND (k.end_date IS NULL OR k.end_date >= c.change_date)) AS member_count
+FROM changes c GROUP BY index_code, change_date
+"""
+
+
+def index_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of every index: who joined, who left, and the members it then had."""
+    return mem.index_change_history(canonical_memberships(spark, tables_dir))
