@@ -7,20 +7,21 @@
     gets a start and a finish event in the run log (a failed reply is
     logged failed; the others go on).
 ``start_sampled_chains``
-    Keeps the last whole snapshot per fixed UTC bucket.  The state is a table
-    of everything that arrived, partitioned by provider, day and micro-batch:
-    a batch writes its own partitions, which a replay replaces, then recomputes
-    the buckets of the days it touched from all their arrivals and rewrites
-    only those days of the sampled table.  No watermark is needed, no snapshot
-    is lost to lateness, a write may be split over batches, and the result
-    equals the batch downsample of everything consumed so far.
+    Keeps the last whole snapshot per fixed UTC bucket.  The later snapshot
+    always wins its bucket, and its later write wins the snapshot, so each
+    bucket's present winner is all the state that is needed: a batch compares
+    its rows with the winners of the days it touches and rewrites those days.
+    No watermark is needed and no snapshot is lost to lateness.  The rows of one
+    write may come in several batches, so each row keeps its stream and batch:
+    a batch that runs again replaces its rows, and a stream that is read
+    again from a new checkpoint adds none.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators import collection as col
@@ -29,8 +30,7 @@ from marketframe.operators.candles import WEEKDAY_SESSION, session_filter
 from marketframe.operators.store import STORE_PARTITIONS, STORED_SCHEMA, as_stored_rows
 from marketframe.sources.tables import read_or_empty, read_touched, write_partitions
 
-ARRIVAL_PARTITIONS = [*STORE_PARTITIONS, "batch"]
-ARRIVALS_SCHEMA = T.StructType([*STORED_SCHEMA.fields, T.StructField("batch", T.StringType())])
+SAMPLED_SCHEMA = T.StructType([T.StructField("stream", T.StringType()), T.StructField("batch", T.LongType()), *STORED_SCHEMA.fields])
 
 
 def _start(stream: DataFrame, each_batch, checkpoint_dir: str, trigger: dict | None,
@@ -74,26 +74,21 @@ def sampled_path(store_dir: str) -> str:
 
 
 def read_sampled(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_or_empty(spark, sampled_path(store_dir), STORED_SCHEMA)
+    return read_or_empty(spark, sampled_path(store_dir), SAMPLED_SCHEMA).drop("stream", "batch", "payload_id", "no_contracts")
 
 
-def arrivals_path(store_dir: str) -> str:
-    return f"{store_dir.rstrip('/')}/arrived_quotes"
-
-
-def store_arrivals(rows: DataFrame, store_dir: str, batch: str) -> None:
-    """Store the rows of one micro-batch as they came; the same batch stored again replaces itself."""
-    arrived = as_stored_rows(rows).withColumn("batch", F.lit(batch)).hint("rebalance", *ARRIVAL_PARTITIONS)
-    write_partitions(arrived, arrivals_path(store_dir), ARRIVAL_PARTITIONS)
-
-
-def resample_days(spark: SparkSession, store_dir: str, touched: DataFrame, frequency="5min",
+def merge_samples(spark: SparkSession, store_dir: str, rows: DataFrame, stream: str, batch_id: int, frequency="5min",
                   selector: str = "last") -> None:
-    """Rewrite the sampled table's rows for the touched days (``provider_name, sample_date``)."""
-    rows = read_touched(spark, arrivals_path(store_dir), ARRIVALS_SCHEMA, STORE_PARTITIONS, touched)
-    sampled = opt.downsample_option_chains(rows, frequency, selector)
-    write_partitions(sampled.select(*STORED_SCHEMA.fieldNames()).hint("rebalance", *STORE_PARTITIONS),
-                     sampled_path(store_dir), STORE_PARTITIONS)
+    """Rewrite the sampled days that ``rows`` touch with the winner of each bucket."""
+    incoming = as_stored_rows(rows).withColumns({"stream": F.lit(stream), "batch": F.lit(batch_id).cast("long")})
+    kept = (read_touched(spark, sampled_path(store_dir), SAMPLED_SCHEMA, STORE_PARTITIONS, incoming)
+            .filter((F.col("stream") != stream) | (F.col("batch") != batch_id)))
+    winners = opt.downsample_option_chains(kept.unionByName(incoming), frequency, selector)
+    # A row counts as often as the stream that brought it most often says.
+    same = STORED_SCHEMA.fieldNames()
+    copy = F.row_number().over(Window.partitionBy(*same, "stream").orderBy("batch"))
+    counted = winners.withColumn("_copy", copy).dropDuplicates([*same, "_copy"])
+    write_partitions(counted.select(*SAMPLED_SCHEMA.fieldNames()).hint("rebalance", *STORE_PARTITIONS), sampled_path(store_dir), STORE_PARTITIONS)
 
 
 def start_sampled_chains(quotes: DataFrame, store_dir: str, checkpoint_dir: str, frequency="5min",
@@ -101,9 +96,8 @@ def start_sampled_chains(quotes: DataFrame, store_dir: str, checkpoint_dir: str,
                          name: str | None = None) -> StreamingQuery:
     """Start thinning a stream of snapshot rows (``option_quotes`` layout) to one snapshot per bucket.
 
-    Buckets are whole UTC days apart at most, so recomputing the touched
-    days is exact.  Batches are told apart by checkpoint folder and number, so
-    several streams may feed one store.  Read the result with ``read_sampled``.
+    No bucket spans UTC days.  Streams are told apart by their checkpoint
+    folder, so several may feed one store.  Read the result with ``read_sampled``.
     """
     spark = quotes.sparkSession
     opt.bucket_width(frequency)
@@ -113,9 +107,7 @@ def start_sampled_chains(quotes: DataFrame, store_dir: str, checkpoint_dir: str,
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                store_arrivals(batch, store_dir, f"{stream_id}-{batch_id}")
-                days = batch.select("provider_name", F.to_date("sampled_at_utc").alias("sample_date"))
-                resample_days(spark, store_dir, days, frequency, selector)
+                merge_samples(spark, store_dir, batch, stream_id, batch_id, frequency, selector)
         finally:
             batch.unpersist()
 

@@ -97,6 +97,15 @@ def test_sampled_chain_stream_joins_a_write_split_over_batches(spark, tmp_path):
     assert sorted(r["symbol"] for r in read_sampled(spark, store).collect()) == ["A", "B"]
 
 
+def test_sampled_chain_stream_read_again_from_a_new_checkpoint_adds_nothing(spark, tmp_path):
+    store, landing = str(tmp_path / "store"), str(tmp_path / "landing")
+    s = dt.datetime(2026, 3, 2, 15, 0, 10)
+    _land(spark, [("schwab", "SPXW", dt.date(2026, 3, 20), s, s, "CALL", symbol, 1.0, 1.0) for symbol in "AAB"], QUOTE_SCHEMA, f"{landing}/000")
+    for checkpoint in ("one", "two"):
+        _consume(spark, QUOTE_SCHEMA, landing, lambda stream: start_sampled_chains(stream, store, str(tmp_path / checkpoint), "5min"))
+        assert sorted(r["symbol"] for r in read_sampled(spark, store).collect()) == ["A", "A", "B"]
+
+
 CHAIN_SCHEMA = ("payload_id long, provider_name string, symbol string, option_root string, expiration_date date, fetched_at timestamp, payload string")
 
 
