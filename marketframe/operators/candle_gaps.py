@@ -13,6 +13,7 @@ from pyspark.sql import Window
 
 from marketframe.functions.symbols import FREQUENCY_SECONDS, INTRADAY_FREQUENCIES
 from marketframe.operators.candles import conform_bars
+from marketframe.operators.catalog import IBKR_CHUNK_DAYS
 from marketframe.schemas import SERIES_KEY
 
 SECOND = 1_000_000
@@ -100,7 +101,7 @@ def missing_candle_ranges(bars: DataFrame, timezone: str = "America/Chicago", op
 
 
 # Longest span of one request in calendar days, by broker and frequency; others take any span.
-REQUEST_DAYS = {"ibkr": {"1min": 6, "5min": 6, "10min": 6, "15min": 20, "30min": 34}}
+REQUEST_DAYS = {"ibkr": IBKR_CHUNK_DAYS}
 
 
 def pack_requests(days: Column, span: Column) -> Column:

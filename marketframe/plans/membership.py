@@ -99,12 +99,11 @@ FROM one LEFT JOIN latest l ON l.t = one.ticker
 """
 
 
-def build_ticker_dimension(spark: SparkSession, tables_dir: str, missing_status: str = "keep") -> DataFrame:
+def build_ticker_dimension(spark: SparkSession, tables_dir: str, missing_status: str = "fail") -> DataFrame:
     """The current ticker table from constituents, resolved through renames, with status.
 
-    The status lists in hand do not cover every constituent, so by default a
-    ticker without one is kept with a null status; ``missing_status="fail"``
-    refuses such input instead.
+    A final ticker without a status row fails the job; with
+    ``missing_status="keep"`` it stays with a null status.
     """
     return mem.build_ticker_dimension(read_table(spark, tables_dir, "constituents"), _status(spark, tables_dir),
                                       missing_status=missing_status)

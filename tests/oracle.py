@@ -11,6 +11,9 @@ import duckdb
 TABLES = ["option_quotes", "candle_bars", "bar_payloads", "chain_payloads", "minute_aggs", "file_catalog",
           "remote_objects", "fetch_runs", "ticker_status", "index_intervals", "constituents", "universe"]
 
+# The tables hold constituents without a status row, which the job refuses unless told to keep them.
+JOB_OPTIONS = {"build_ticker_dimension": {"missing_status": "keep"}}
+
 
 def duckdb_rows(sql: str, tables_dir: str):
     con = duckdb.connect()

@@ -7,6 +7,7 @@ import pkgutil
 import pytest
 
 import marketframe.plans
+from tests.oracle import JOB_OPTIONS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 # jobs that write before returning, measured separately
@@ -34,7 +35,7 @@ def _jobs():
 
 @pytest.mark.parametrize("job", _jobs())
 def test_batch_jobs_stay_in_the_jvm(spark, small_tables, job):
-    plan = _plan(job(spark, small_tables))
+    plan = _plan(job(spark, small_tables, **JOB_OPTIONS.get(job.__name__, {})))
     assert not [node for node in PYTHON_NODES if node in plan]
 
 

@@ -3,10 +3,12 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators import membership
 from marketframe.operators.candle_gaps import pack_requests
+from marketframe.plans.membership import build_ticker_dimension
 
 DAY0 = dt.date(2020, 1, 1)
 SCHEMA = "index_code string, ticker string, start_date date, end_date date"
@@ -73,3 +75,13 @@ def test_no_smaller_set_of_requests_covers_the_days(spark):
         assert len(r.requests) == fewest[-1]
         covered = [d for q in r.requests for d in days if q.start_day <= d <= q.end_day]
         assert covered == days and sum(q.missing_bars for q in r.requests) == 2 * len(days)
+
+
+def test_a_ticker_without_status_fails_the_dimension(spark, tmp_path):
+    spark.createDataFrame([("AA", "Made-up Inc", None, None, None, None, None, None)], "symbol string, security string, gics_sector string, gics_sub_industry string, "
+                          "headquarters_location string, date_added string, cik string, founded string").write.parquet(str(tmp_path / "constituents.parquet"))
+    spark.createDataFrame([(1, "BB", DAY0, None, "active", None)], "line_no long, ticker string, first_start date, last_end date, status string, "
+                          "new_ticker string").write.parquet(str(tmp_path / "ticker_status.parquet"))
+    with pytest.raises(membership.MissingStatusError, match="AA"):
+        build_ticker_dimension(spark, str(tmp_path))
+    assert build_ticker_dimension(spark, str(tmp_path), missing_status="keep").first().status is None

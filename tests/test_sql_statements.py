@@ -11,7 +11,7 @@ import pkgutil
 import pytest
 
 import marketframe.plans
-from tests.oracle import compare
+from tests.oracle import JOB_OPTIONS, compare
 
 
 def _statements():
@@ -28,6 +28,6 @@ def _statements():
 
 @pytest.mark.parametrize("job, sql", _statements())
 def test_job_matches_sql(spark, small_tables, job, sql):
-    n_spark, n_sql, diffs = compare(job(spark, small_tables), sql, small_tables)
+    n_spark, n_sql, diffs = compare(job(spark, small_tables, **JOB_OPTIONS.get(job.__name__, {})), sql, small_tables)
     assert not diffs, diffs
     assert n_spark == n_sql
