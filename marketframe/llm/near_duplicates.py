@@ -1,10 +1,10 @@
-"""Near-duplicate texts by Jaccard similarity of word shingles, with a MinHash LSH forest.
+"""Near-duplicate texts by Jaccard similarity of word shingles, with MinHash trees.
 
 1. Texts with the same words are copies; one of them stands for all.
-2. Every text gets a label in each of several prefix trees: a row of MinHash
-   values.  Two texts meet in a tree if their labels share a prefix.  Prefixes
-   start at full length and get shorter until texts of just the wanted
-   similarity meet somewhere with the wanted recall.
+2. Every text gets a label in each of several trees: a row of MinHash values.
+   Two texts meet in a tree if their labels share a prefix.  Its length is
+   worked out beforehand: the longest with which texts of just the wanted
+   similarity still meet somewhere with the wanted recall.
 3. Trees in which the same texts meet are compared once.  The shingle sets of
    texts that met are compared exactly; a pair counts in its first common tree
    only.  Large meetings are cut into blocks, and each pair of blocks is a task
@@ -246,7 +246,7 @@ def near_duplicate_classes(texts: DataFrame, doc_id: str = "doc_id", text: str =
     signed = spark.read.parquet(signed_path)
 
     with_words = signed.where("words_key is not null and id is not null")
-    with_words.groupBy("words_key").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("labels").alias("labels")
+    with_words.groupBy("words_key").agg(F.min("id").alias("node"), F.count_distinct("id").alias("copies"), F.first("labels").alias("labels")
                                         ).write.parquet(classes_path)
     classes = spark.read.parquet(classes_path)
     _links(texts, classes, similarity, shingle_words).write.parquet(links_path)

@@ -112,3 +112,9 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in near_duplicates.connected_components(edges).collect()}
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_a_repeated_row_is_no_link(spark):
+    rows = [(1, "one two three four five six")] * 3 + [(2, "one two  three four five six"), (3, "other words")] + [(3, "other words")]
+    got = {(r.doc_id, r.class_id, r.n_links, r.n_copies) for r in near_duplicates.near_duplicate_classes(_documents(spark, rows)).collect()}
+    assert got == {(1, 1, 1, 2), (2, 1, 1, 2), (3, 3, 0, 1)}
