@@ -10,7 +10,9 @@ vote of the nearest examples, weighted by cosine and drawn towards a low base
 score, is the result; their ids are its evidence.
 
 Null and empty texts and texts without a word of the examples get the base
-score.  Labels of texts that are to be held out must not be passed in.
+score.  Labels of texts that are to be held out must not be passed in.  An id with
+both labels is toxic, and of several texts of one example the greatest counts,
+so the order of rows changes nothing.  Every row of the texts is scored by itself.
 """
 
 from __future__ import annotations
@@ -186,12 +188,12 @@ def score_toxicity(texts: DataFrame, labelled: DataFrame, doc_id: str = "doc_id"
     """
     spark = texts.sparkSession
     texts = texts.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    marks = labelled.select(F.col(doc_id).alias("id"), "toxic").where("id is not null and toxic in (0, 1)").dropDuplicates(["id"])
+    marks = labelled.select(F.col(doc_id).alias("id"), "toxic").where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
     chosen = [marks.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(most)
               for kind, most in ((1, TOXIC_EXAMPLES), (0, CLEAN_EXAMPLES))]
     marked = {r["id"]: r["toxic"] for part in chosen for r in part.collect()}
     sample = spark.createDataFrame(list(marked.items()), f"id {dict(texts.dtypes)['id']}, toxic int")
-    rows = texts.join(F.broadcast(sample), "id").dropDuplicates(["id"]).toArrow().sort_by("id")
+    rows = texts.join(F.broadcast(sample), "id").groupBy("id", "toxic").agg(F.max("text").alias("text")).toArrow().sort_by("id")
     toxic = rows["toxic"].to_numpy().astype(np.int64)
     n, n_toxic = len(toxic), int(toxic.sum())
     vocabulary = Vocabulary(rows["text"] if 0 < n_toxic < n else rows["text"][:0])
