@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from marketframe.llm.frames import append_columns, read_table
 from marketframe.llm.words import ALPHANUMERIC, find_words, hash_windows, hash_words, lower_case_values, text_blocks, window_owners
@@ -171,7 +172,7 @@ def add_benchmark_hits(texts: DataFrame, benchmark: DataFrame, text: str = "text
             ids = benchmark_id_type
             return [pa.array(hits, pa.list_(pa.struct([("item_id", ids), ("matched_words", pa.int64()), ("item_words", pa.int64())])))]
 
-        benchmark_id_type = pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()
+        benchmark_id_type = to_arrow_type(benchmark.schema[item_id].dataType)
         if i == 0:
             out = append_columns(texts, types, compute)
         else:

@@ -161,3 +161,22 @@ def test_contained_spans_equal_a_plain_comparison():
         spans = list({(s, s + rng.randrange(1, 9), rng.randrange(6)) for s in (rng.randrange(12) for _ in range(rng.randrange(9)))})
         plain = {a for a in spans if not any(b[2] < a[2] and b[0] <= a[0] and a[1] <= b[1] for b in spans)}
         assert set(licenses.uncontained(spans)) == plain
+
+
+def test_conflicting_labels_and_texts_give_one_score(spark):
+    rows = [(i, _prose(i, 30) + " blorgface" * (i % 2)) for i in range(60)] + [(1, "another text blorgface")]
+    labels = [(i, i % 2) for i in range(40)] + [(3, 0), (4, 1)]
+    scores = []
+    for turn in (1, -1):
+        documents = spark.createDataFrame(rows[::turn], "doc_id long, text string").repartition(3 + turn)
+        found = toxicity.score_toxicity(documents, spark.createDataFrame(labels[::turn], "doc_id long, toxic int"))
+        scores.append(sorted((r.doc_id, round(r.score, 6)) for r in found.collect()))
+    assert scores[0] == scores[1]
+
+
+def test_items_of_any_id_type(spark):
+    item = _prose(5, 30)
+    documents = spark.createDataFrame([(1, item), (2, "nothing of it")], "doc_id long, text string")
+    for kind in ("short", "string", "int"):
+        benchmark = spark.createDataFrame([(7, item)], "item_id int, text string").selectExpr(f"cast(item_id as {kind}) as item_id", "text")
+        assert [len(r.benchmark_hits) for r in decontamination.add_benchmark_hits(documents, benchmark).orderBy("doc_id").collect()] == [1, 0]
