@@ -67,7 +67,8 @@ def text_statistics(texts: DataFrame, text: str = "text") -> DataFrame:
     df = df.withColumn("__sorted", F.when(F.size(F.array_distinct("__windows")) == F.size("__windows"),
                                           F.array().cast("array<struct<key:bigint,at:bigint>>")).otherwise(keyed))
     n = F.size("__sorted")
-    df = df.withColumn("__keys", F.col("__sorted.key"))
+    # A plain field access would be repeated for every element; transform() keeps the array once.
+    df = df.withColumn("__keys", F.transform("__sorted", lambda k: k["key"]))
     repeated = F.sort_array(F.filter(F.transform("__sorted", lambda k, i: F.when(
         ((i > 0) & (F.get("__keys", i - 1) == F.get("__keys", i))) | ((i < n - 1) & (F.get("__keys", i + 1) == F.get("__keys", i))),
         k["at"])), lambda p: p.isNotNull()))
