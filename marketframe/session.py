@@ -84,13 +84,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def own_work_dir(path: str) -> str | None:
     """The folder that ``new_work_dir`` made in this process and that is ``path``, else None."""
     return next((made for made in _work_dirs if made == path.rstrip("/")), None)
-
-
-def drop_work_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``new_work_dir`` made in this process, once nothing reads it any more."""
-    made = own_work_dir(path)
-    if made is None:
-        raise ValueError(f"not a work folder of this process: {path}")
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    _work_dirs.remove(made)
