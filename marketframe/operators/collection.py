@@ -133,14 +133,16 @@ def store_newest_replies(spark: SparkSession, store_dir: str, payloads: DataFram
     The result is the same whatever the order and batching of the replies.
     """
     newest = newest_replies(spark, store_dir, payloads).persist()
+    # The contracts also tell which replies have none, so the replies' text is taken apart once for both.
+    rows = pl.chain_snapshot_rows(pl.ingest_chain_payloads(newest)).drop("contract_root").persist()
     try:
-        rows = pl.chain_snapshot_rows(pl.ingest_chain_payloads(newest)).drop("contract_root")
         empty = pl.distinct_payloads(newest).join(rows.select("payload_id").distinct(), "payload_id", "left_anti").select(
             "payload_id", "provider_name", pl.requested_root(F.col("option_root"), F.col("symbol")).alias("option_root"), "expiration_date",
             F.date_trunc("second", "fetched_at").alias("sampled_at_utc"), "fetched_at", F.lit(True).alias("no_contracts"))
         write_snapshots(spark, store_dir, rows.unionByName(empty, allowMissingColumns=True), mode="replace")
         record_run_events(spark, store_dir, chain_run_events(payloads))
     finally:
+        rows.unpersist()
         newest.unpersist()
 
 

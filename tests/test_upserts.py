@@ -38,3 +38,13 @@ def test_appends_new_keys_and_rewrites_only_replaced_partitions(spark, tmp_path)
     day2 = _files(path, D2)
     upsert([("a", 10, D1), ("a", 11, D1)])
     assert _rows(spark, path) == expected and _files(path, D2) == day2
+
+
+def test_rows_at_hand_are_not_kept_twice(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("a", 1, D1), ("b", 2, D2)], SCHEMA).persist()
+    kept, persist = [], type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    upsert_partitions(rows, str(tmp_path / "t"), ["day"], ["k", "day"], SCHEMA)
+    assert not kept and rows.is_cached
+    assert _rows(spark, str(tmp_path / "t")) == [("a", 1, D1), ("b", 2, D2)]
+    rows.unpersist()
