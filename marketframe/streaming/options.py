@@ -84,11 +84,12 @@ def merge_samples(spark: SparkSession, store_dir: str, rows: DataFrame, stream:
     kept = (read_touched(spark, sampled_path(store_dir), SAMPLED_SCHEMA, STORE_PARTITIONS, incoming)
             .filter((F.col("stream") != stream) | (F.col("batch") != batch_id)))
     winners = opt.downsample_option_chains(kept.unionByName(incoming), frequency, selector)
-    # A row counts as often as the stream that brought it most often says.
-    same = STORED_SCHEMA.fieldNames()
-    copy = F.row_number().over(Window.partitionBy(*same, "stream").orderBy("batch"))
-    counted = winners.withColumn("_copy", copy).dropDuplicates([*same, "_copy"])
-    write_partitions(counted.select(*SAMPLED_SCHEMA.fieldNames()).hint("rebalance", *STORE_PARTITIONS), sampled_path(store_dir), STORE_PARTITIONS)
+    if not kept.where(F.col("stream") != stream).isEmpty():
+        # A row counts as often as the stream that brought it most often says.
+        same = STORED_SCHEMA.fieldNames()
+        copy = F.row_number().over(Window.partitionBy(*same, "stream").orderBy("batch"))
+        winners = winners.withColumn("_copy", copy).dropDuplicates([*same, "_copy"])
+    write_partitions(winners.select(*SAMPLED_SCHEMA.fieldNames()).hint("rebalance", *STORE_PARTITIONS), sampled_path(store_dir), STORE_PARTITIONS)
 
 
 def start_sampled_chains(quotes: DataFrame, store_dir: str, checkpoint_dir: str, frequency="5min",

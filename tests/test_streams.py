@@ -9,7 +9,7 @@ from marketframe.operators import candle_store as cs
 from marketframe.operators import options as opt
 from marketframe.operators.store import publish_catalog, read_catalog, read_run_events, read_snapshots
 from marketframe.sources.payloads import ingest_bar_payloads
-from marketframe.streaming import start_candle_upserts, start_option_snapshots, start_sampled_chains
+from marketframe.streaming import options as stream_options, start_candle_upserts, start_option_snapshots, start_sampled_chains
 from marketframe.streaming.options import read_sampled
 
 PAYLOAD_SCHEMA = ("payload_id long, provider_name string, adapter string, symbol string, frequency string, "
@@ -106,6 +106,17 @@ def test_sampled_chain_stream_read_again_from_a_new_checkpoint_adds_nothing(spar
         assert sorted(r["symbol"] for r in read_sampled(spark, store).collect()) == ["A", "A", "B"]
 
 
+def test_samples_of_a_single_stream_are_written_without_ranking_their_rows(spark, tmp_path, monkeypatch):
+    plans, write = [], stream_options.write_partitions
+    monkeypatch.setattr(stream_options, "write_partitions", lambda rows, *more: plans.append(rows._jdf.queryExecution().toString()) or write(rows, *more))
+    s = dt.datetime(2026, 3, 2, 15, 0, 10)
+    rows = spark.createDataFrame([("schwab", "SPXW", dt.date(2026, 3, 20), s, s, "CALL", symbol, 1.0, 1.0) for symbol in "AAB"], QUOTE_SCHEMA)
+    for stream, batch in (("one", 0), ("one", 1), ("two", 0)):
+        stream_options.merge_samples(spark, str(tmp_path), rows, stream, batch)
+    assert ["row_number" in plan for plan in plans] == [False, False, True]
+    assert sorted(r["symbol"] for r in read_sampled(spark, str(tmp_path)).collect()) == ["A", "A", "A", "A", "B", "B"]
+
+
 CHAIN_SCHEMA = ("payload_id long, provider_name string, symbol string, option_root string, expiration_date date, fetched_at timestamp, payload string")
 
 
