@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe.llm.frames import read_table
-from marketframe.llm.words import BLOCK_BYTES, NOT_BLANK, TextBlock, find_words, hash_windows, hash_words, text_blocks
+from marketframe.llm.words import BLOCK_BYTES, NOT_BLANK, TextBlock, Words, find_words, hash_windows, hash_words, text_blocks
 
 LENGTH = 20
 PERIOD = 13
@@ -43,20 +43,27 @@ _IS_ANCHOR = np.isin(np.arange(PERIOD), COVER)
 
 
 class _Group:
-    """Word hashes of a group's texts, in id order."""
+    """A group's texts in id order.  Their words are found again block by block, so only what a step keeps is held for the whole group."""
 
     def __init__(self, texts: pa.Table):
         self.rows = texts.sort_by([("__order", "ascending"), ("__text", "ascending")])
         self.ids = self.rows["__order"].to_numpy()
-        bounds, hashes, self.blocks = [np.zeros(1, np.int64)], [], []
+
+    def blocks(self) -> Iterator[tuple[TextBlock, Words]]:
         for block in text_blocks(self.rows["__text"], BLOCK_BYTES):
-            words = find_words(block, NOT_BLANK)
-            bounds.append(words.bounds[1:] + bounds[-1][-1])
-            hashes.append(hash_words(block.data, words))
-            self.blocks.append((block, words))
-        self.bounds = np.concatenate(bounds)
-        self.hashes = np.concatenate(hashes or [np.zeros(0, np.uint64)])
-        self.owner = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+            yield block, find_words(block, NOT_BLANK)
+
+    def hashed(self) -> Iterator[_Block]:
+        for block, words in self.blocks():
+            yield _Block(block.first, words.bounds, hash_words(block.data, words))
+
+
+class _Block:
+    """Word hashes of some of a group's texts, the first of them its text number ``first``."""
+
+    def __init__(self, first: int, bounds: np.ndarray, hashes: np.ndarray):
+        self.first, self.bounds, self.hashes = first, bounds, hashes
+        self.owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
     def inside(self, length: int) -> np.ndarray:
         """Whether ``length`` words from each word on lie in one text."""
@@ -74,6 +81,10 @@ class _Group:
         return at, hash_windows(self.hashes, length)[at], hash_windows(self.hashes, length, 1)[at].astype(np.uint32)
 
 
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate(parts or [np.zeros(0, kind)])
+
+
 def _deal(group: int, shares: int, hashes: np.ndarray, *more: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Send sorted hashes and what belongs to them to the shares of the hash space."""
     share = (hashes >> np.uint64(32)).astype(np.int64) * shares >> 32
@@ -131,7 +142,7 @@ def mark_repeats(texts: DataFrame, apply, schema: StructType | str, doc_id: str
                                "__group": F.pmod(F.xxhash64(F.col(doc_id)), F.lit(n_groups))}).repartition("__group")
 
     def send_anchors(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        _, hashes = _Group(rows).anchors(length)
+        hashes = _joined([block.anchors(length)[1] for block in _Group(rows).hashed()], np.uint64)
         found, count = np.unique(hashes, return_counts=True)
         yield from _deal(rows["__group"][0].as_py(), shares, found, (count > 1).astype(np.uint8))
 
@@ -147,19 +158,22 @@ def mark_repeats(texts: DataFrame, apply, schema: StructType | str, doc_id: str
     def send_windows(rows: pa.Table, payloads: pa.Table) -> Iterator[pa.RecordBatch]:
         if not len(payloads):
             return
-        group = _Group(rows)
-        at, anchors = group.anchors(length)
-        hot = np.zeros(len(group.hashes) + 1, np.int64)
-        hot[at[_in_sorted(anchors, np.sort(_collected(payloads, np.uint64)[0]))]] = 1
-        before = np.r_[0, np.cumsum(hot)]
-        at, hashes, more = group.windows(length)
-        # A window starting at s holds the anchors s .. s + PERIOD - 1.
-        over = before[at + PERIOD] > before[at]
-        at, hashes, more = at[over], hashes[over], more[over]
-        order = np.lexsort((at, more, hashes))
-        at, hashes, more = at[order], hashes[order], more[order]
+        group, repeated = _Group(rows), np.sort(_collected(payloads, np.uint64)[0])
+        parts = []
+        for block in group.hashed():
+            at, anchors = block.anchors(length)
+            hot = np.zeros(len(block.hashes) + 1, np.int64)
+            hot[at[_in_sorted(anchors, repeated)]] = 1
+            before = np.r_[0, np.cumsum(hot)]
+            at, hashes, more = block.windows(length)
+            # A window starting at s holds the anchors s .. s + PERIOD - 1.
+            over = before[at + PERIOD] > before[at]
+            parts.append((hashes[over], more[over], group.ids[block.first + block.owner[at[over]]]))
+        hashes, more, ids = (_joined(list(part), kind) for part, kind in zip(zip(*parts), (np.uint64, np.uint32, np.int64)))
+        order = np.lexsort((more, hashes))  # equal windows stay in the order of their texts
+        hashes, more, ids = hashes[order], more[order], ids[order]
         first = np.r_[True, (hashes[1:] != hashes[:-1]) | (more[1:] != more[:-1])][: len(hashes)]
-        yield from _deal(rows["__group"][0].as_py(), shares, hashes[first], more[first], group.ids[group.owner[at[first]]])
+        yield from _deal(rows["__group"][0].as_py(), shares, hashes[first], more[first], ids[first])
 
     def earlier_elsewhere(payloads: pa.Table) -> pa.Table:
         hashes, more, ids = _collected(payloads, np.uint64, np.uint32, np.int64)
@@ -171,18 +185,27 @@ def mark_repeats(texts: DataFrame, apply, schema: StructType | str, doc_id: str
 
     def remove(rows: pa.Table, payloads: pa.Table) -> pa.Table:
         group = _Group(rows)
-        at, hashes, more = group.windows(length)
-        key = hashes ^ (more.astype(np.uint64) << np.uint64(32))
+        starts, keys, bounds = [], [], [np.zeros(1, np.int64)]
+        for block in group.hashed():
+            at, hashes, more = block.windows(length)
+            starts.append(at + bounds[-1][-1])
+            keys.append(hashes ^ (more.astype(np.uint64) << np.uint64(32)))
+            bounds.append(block.bounds[1:] + bounds[-1][-1])
+        at, key, bounds = _joined(starts, np.int64), _joined(keys, np.uint64), np.concatenate(bounds)
+        del starts, keys
         order = np.argsort(key, kind="stable")
         again = np.zeros(len(at), dtype=bool)
         again[order[1:]] = key[order[1:]] == key[order[:-1]]
+        del order
         if len(payloads):
             found = _collected(payloads, np.uint64, np.uint32)
             again |= _in_sorted(key, np.sort(found[0] ^ (found[1].astype(np.uint64) << np.uint64(32))))
-        change = np.zeros(len(group.hashes) + 1, np.int64)
-        np.add.at(change, at[again], 1)
-        np.add.at(change, at[again] + length, -1)
-        return apply(group.rows, group.blocks, np.cumsum(change)[:-1] > 0, group.bounds)
+        del key
+        # Each position starts one window at most.
+        change = np.zeros(bounds[-1] + 1, np.int32)
+        change[at[again]] += 1
+        change[at[again] + length] -= 1
+        return apply(group.rows, group.blocks(), np.cumsum(change, dtype=np.int32)[:-1] > 0, bounds)
 
     anchors = dealt.groupBy("__group").applyInArrow(lambda rows: pa.Table.from_batches(list(send_anchors(rows))), _SHARE)
     shared = anchors.groupBy("share").applyInArrow(repeated_anchors, _SHARE)

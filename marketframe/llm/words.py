@@ -76,11 +76,11 @@ def find_words(block: TextBlock, word_bytes: np.ndarray = NOT_BLANK) -> Words:
     return Words(starts, np.flatnonzero(last) + 1, np.searchsorted(starts, block.offsets))
 
 
-def _powers(base: int, n: int, known: dict = {}) -> tuple[np.ndarray, np.ndarray]:
-    """``base**i`` and its inverse modulo 2**64 for ``i < n``, kept between calls for usual block sizes."""
+def _powers(base: int, n: int, least: int = BLOCK_BYTES + 1, known: dict = {}) -> tuple[np.ndarray, np.ndarray]:
+    """``base**i`` and its inverse modulo 2**64 for ``i < n``, kept between calls for usual block sizes, ``least`` at least."""
     have = known.get(base)
     if have is None or len(have[0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
+        size = max(n, least)
         have = []
         for b in (base, pow(base, -1, 1 << 64)):
             out = np.full(size, b, dtype=np.uint64)
@@ -126,7 +126,7 @@ def hash_windows(hashes: np.ndarray, length: int, which: int = 0) -> np.ndarray:
     n = len(hashes) - length + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    up, down = _powers(_WORD_BASES[which], len(hashes))
+    up, down = _powers(_WORD_BASES[which], len(hashes), BLOCK_BYTES // 4)
     total = _running(hashes * up)
     return mix((total[length:] - total[:n]) * down[:n] + np.uint64(which))
 

@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from marketframe.llm import near_duplicates, substring_dedup
@@ -114,6 +116,20 @@ def test_components_of_a_long_path(spark):
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+def test_hashes_of_a_group_are_held_by_block():
+    """Made-up texts of 11 MB with 2.4 million words: hashing them takes the memory of a block, not of the group."""
+    rows = pa.table({"__order": pa.array(range(400), pa.int64()), "__text": ["made up words " * 2000] * 400})
+    words = sum(len(block.hashes) for block in substring_dedup._Group(rows).hashed())
+    tracemalloc.start()
+    try:
+        for _ in substring_dedup._Group(rows).hashed():
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 2_400_000 and peak < 50 << 20
+
+
 def test_a_repeated_row_is_no_link(spark):
     rows = [(1, "one two three four five six")] * 3 + [(2, "one two  three four five six"), (3, "other words")] + [(3, "other words")]
     got = {(r.doc_id, r.class_id, r.n_links, r.n_copies) for r in near_duplicates.near_duplicate_classes(_documents(spark, rows)).collect()}
