@@ -68,10 +68,10 @@ def relayout_option_snapshots(spark: SparkSession, data_root: str, store_dir: st
             .withColumn("action", F.when(F.col("reason") == "relocated", "move").otherwise("skip"))
             .select(*PLAN_COLUMNS, "absolute_path", "file_size").checkpoint())
     moves = plan.filter(F.col("action") == "move")
-    rows = read_option_snapshots(spark, f"{data_root.rstrip('/')}/options", only=moves).checkpoint()
+    rows = read_option_snapshots(spark, f"{data_root.rstrip('/')}/options", only=moves)
     if not moves.isEmpty():
-        write_snapshots(spark, store_dir, rows, mode="error", fetched_at=F.current_timestamp())
-        counts = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("row_count"))
+        written = write_snapshots(spark, store_dir, rows, mode="error", fetched_at=F.current_timestamp())
+        counts = written.select(*KEY, F.col("rows_written").alias("row_count"))
         # a file without rows keeps a catalog row, with a count of zero
         index = moves.select(*KEY).join(counts, KEY, "left").fillna(0, ["row_count"])
         publish_catalog(spark, store_dir, snapshot_catalog_rows(index), deletes=moves.select("path"))
