@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.operators.store import RUN_EVENTS_SCHEMA, record_run_events, run_events_path
+from marketframe.operators.store import RUN_EVENTS_SCHEMA, as_run_events, record_run_events, run_events_path
 from marketframe.sources.tables import read_or_empty, read_touched, write_partitions
 
 # Seconds until a fetch must have finished: three attempts with their timeouts and the pauses between them.
@@ -72,7 +72,7 @@ def start_fetch_alerts(events: DataFrame, store_dir: str, checkpoint_dir: str, t
     clock_path = f"{store_dir.rstrip('/')}/log_clock"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["run_id", "event_seq"]).persist()
+        batch = as_run_events(batch.dropDuplicates(["run_id", "event_seq"])).persist()
         try:
             seen = batch.agg(F.max(F.greatest("started_at", "finished_at")).alias("clock"))
             if seen.first()["clock"] is None:
